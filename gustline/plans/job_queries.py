@@ -10,7 +10,7 @@ from gustline.operators.projections import for_day
 from gustline.plans import jobs
 from gustline.plans.readings_queries import mapping, readings_table
 from gustline.plans.sql_parts import HOURLY_FEATURES, SIGNALS_LONG
-from gustline.spec import COLUMN_KIND, WIRE_KIND, readings_schema
+from gustline.spec import COLUMN_KIND, WIRE_KIND
 from gustline.workspace import fresh_path
 
 SIGNAL_REPORT_SQL = f"""
@@ -49,9 +49,9 @@ def readings_write_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """The readings stored with one folder per reading date, read back."""
     path = fresh_path(spark, "readings-by-date")
     jobs.write_readings_by_date(readings_table(spark, folder), path)
-    return jobs.read_readings_by_date(spark, path, schema=readings_table(spark, folder).schema)
+    return jobs.read_readings_by_date(spark, path)
 
 
 def readings_of_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
     """One day's readings from a date-partitioned table; only that day's folder is read."""
-    return for_day(jobs.read_readings_by_date(spark, path, schema=readings_schema()), day)
+    return for_day(jobs.read_readings_by_date(spark, path), day)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from gustline.functions.messages import encode_messages
 from gustline.ml.power_model import PowerModel, evaluate, predict_day, train
@@ -35,13 +36,12 @@ from gustline.sources.tables import DEFAULT_FORMAT, read_table, replace_partitio
 from gustline.sources.topic import Topic, publish
 from gustline.spec import (
     BAND_COLUMN,
-    HOURLY_KEYS,
+    PLAIN_FIELDS,
     POWER,
+    READINGS_COLUMNS,
     SIGNALS,
     TIME_COLUMNS,
-    PLAIN_FIELDS,
     WIRE_FIELDS,
-    readings_schema,
 )
 from gustline.streaming.sinks import append_stream
 from gustline.streaming.sources import subscribe
@@ -264,6 +264,14 @@ def write_readings_by_date(readings: DataFrame, path: str, fmt: str = DEFAULT_FO
     write_table(readings, path, fmt, "errorifexists", partition_by=["signal_date"])
 
 
-def read_readings_by_date(spark: SparkSession, path: str, schema=None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read a date-partitioned readings table with its original column types and order."""
-    return read_table(spark, path, fmt, schema=schema or readings_schema())
+def read_readings_by_date(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Read a date-partitioned readings table with its stored column types and order.
+
+    The partition column is read as a date, not inferred from folder names,
+    and put back in its place among the readings columns.
+    """
+    stored = spark.read.format(fmt).load(path).schema
+    fields = {f.name: f for f in stored.fields}
+    fields["signal_date"] = StructField("signal_date", DateType(), True)
+    order = [c for c in READINGS_COLUMNS if c in fields] + [c for c in fields if c not in READINGS_COLUMNS]
+    return read_table(spark, path, fmt, schema=StructType([fields[c] for c in order]))

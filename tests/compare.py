@@ -65,3 +65,14 @@ def assert_same(df, sql: str, folder: str) -> None:
     assert len(left) == len(right), f"row counts differ: spark {len(left)} duckdb {len(right)}"
     for a, b in zip(left, right):
         assert a == b, f"first differing row:\n spark  {a}\n duckdb {b}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan of ``df`` as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
