@@ -173,18 +173,26 @@ def run_hourly_features(spark: SparkSession, readings: DataFrame, column_mapping
 # Incremental feature store ---------------------------------------------------------
 
 
-def build_feature_store(readings: DataFrame, column_mapping: DataFrame, path: str,
-                        fmt: str = DEFAULT_FORMAT) -> None:
-    """Write an hourly feature store: features plus mergeable partials, one folder per date."""
-    state = hourly_state(readings)
-    write_table(_with_features(state, column_mapping), path, fmt, "errorifexists", partition_by=["signal_date"])
+STORE_PARTITION = "signal_month"
 
 
 def _with_features(state: DataFrame, column_mapping: DataFrame) -> DataFrame:
-    """Append the feature columns that the partials of each row give."""
+    """Partials with the features they give, and the month folder they belong in."""
     with_means = state_means(state, names=[s.generated_avg for s in SIGNALS], keep_state=True)
-    banded = with_band(with_means, power=POWER.generated_avg)
-    return rename_columns(banded, column_mapping)
+    named = rename_columns(with_band(with_means, power=POWER.generated_avg), column_mapping)
+    return named.withColumn(STORE_PARTITION, F.trunc("signal_date", "month"))
+
+
+def build_feature_store(readings: DataFrame, column_mapping: DataFrame, path: str,
+                        fmt: str = DEFAULT_FORMAT) -> None:
+    """Write an hourly feature store: features plus mergeable partials, one folder per month.
+
+    A month of hourly rows is a few hundred rows, so month folders keep files
+    well filled while an update still rewrites only the months it touches.
+    Rows without a date live in a folder of their own.
+    """
+    state = hourly_state(readings)
+    write_table(_with_features(state, column_mapping), path, fmt, "errorifexists", partition_by=[STORE_PARTITION])
 
 
 def read_feature_store(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
@@ -196,28 +204,26 @@ def upsert_hourly_features(spark: SparkSession, readings: DataFrame, column_mapp
                            path: str, since: dt.datetime, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Merge readings ingested at or after ``since`` into the feature store at ``path``.
 
-    Only the new readings are read.  Their hourly partials are added to the
-    stored partials of the same ``(signal_date, hour)`` (NULL keys match NULL
-    keys), which recomputes those hours over old and new rows alike; new hours
-    are inserted.  Only the date folders that received new readings are
-    rewritten, each whole; the other folders keep their files.  The merged
-    rows are staged in the shared folder first, so no folder is read while it
-    is replaced.
+    Only the new readings are read and aggregated.  Their hourly partials are
+    added to the stored partials of the same ``(signal_date, hour)`` (NULL
+    keys match NULL keys), which recomputes those hours over old and new rows
+    alike; new hours are inserted.  Only the month folders that received new
+    readings, and the one-row folder of undated readings, are rewritten; all
+    other folders keep their files.  The merged rows are staged in the shared
+    folder first, so no folder is read while it is replaced.
     """
     if since.tzinfo is None:
         since = since.replace(tzinfo=dt.timezone.utc)
     fresh = readings.where(F.col("create_ts") >= F.lit(since))
     new_state = hourly_state(fresh)
     stored = read_table(spark, path, fmt)
-    state_cols = new_state.columns
-    touched_dates = new_state.select("signal_date").distinct()
-    stored_touched = stored.join(
-        touched_dates, stored["signal_date"].eqNullSafe(touched_dates["signal_date"]), "left_semi"
-    ).select(*state_cols)
-    merged = _with_features(merge_state(stored_touched, new_state), column_mapping)
+    touched = new_state.select(F.trunc("signal_date", "month").alias(STORE_PARTITION)).distinct()
+    stored_touched = (stored.join(touched, STORE_PARTITION, "left_semi")
+                            .unionByName(stored.where(F.col(STORE_PARTITION).isNull())))
+    merged = _with_features(merge_state(stored_touched.select(*new_state.columns), new_state), column_mapping)
     staging = fresh_path(spark, "feature-store-staging")
     write_table(merged, staging, fmt, "errorifexists")
-    replace_partitions(read_table(spark, staging, fmt), path, ["signal_date"], fmt)
+    replace_partitions(read_table(spark, staging, fmt), path, [STORE_PARTITION], fmt)
     return read_feature_store(spark, path, fmt)
 
 

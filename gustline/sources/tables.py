@@ -31,6 +31,17 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
     return df
 
 
+def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` shuffled so that rows of one key value meet in few tasks.
+
+    This is Spark's rebalance: rows are hashed by ``keys``, adaptive
+    execution merges small partitions and splits a key holding too many rows
+    over several tasks, so a hot key neither lands in one task nor leaves one
+    small file per task in every folder.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, mode: str = "errorifexists",
                 partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
     """Write ``df`` as a table at ``path``.
@@ -38,8 +49,11 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, mode: str =
     ``mode`` is Spark's save mode: ``errorifexists`` (the default) refuses an
     existing table, ``overwrite`` replaces it whole, ``append`` adds rows.
     ``partition_by`` lays the table out in one folder per key value; NULL keys
-    get a folder of their own.
+    get a folder of their own.  Rows are first clustered by those keys (see
+    :func:`clustered`), so each folder gets few, well-filled files.
     """
+    if partition_by:
+        df = clustered(df, partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,7 +69,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     Other partitions keep their files.  This is Spark's dynamic partition
     overwrite, set for this write only.
     """
-    (df.write.format(fmt).mode("overwrite")
+    (clustered(df, partition_by).write.format(fmt).mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .save(path))

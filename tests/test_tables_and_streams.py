@@ -70,21 +70,40 @@ def test_upsert_equals_full_refresh(spark, folder):
     readings = readings_table(spark, folder)
     column_mapping = mapping(spark, folder, COLUMN_KIND)
     store = fresh_path(spark, "test-store")
-    jobs.build_feature_store(readings.where(F.col("create_ts") < F.lit(DEFAULT_CUT)), column_mapping, store)
-    before = {d for d in os.listdir(store.removeprefix("file:")) if d.startswith("signal_date=")}
-    untouched = readings.groupBy("signal_date").agg(F.max("create_ts").alias("last")) \
-        .where(F.col("last") < F.lit(DEFAULT_CUT)).where(F.col("signal_date").isNotNull()).limit(1).collect()
-    stamps = {}
-    if untouched:
-        name = f"signal_date={untouched[0][0].isoformat()}"
-        part = os.path.join(store.removeprefix("file:"), name)
-        stamps = {f: os.path.getmtime(os.path.join(part, f)) for f in os.listdir(part)}
+    old = readings.where(F.col("create_ts") < F.lit(DEFAULT_CUT))
+    jobs.build_feature_store(old, column_mapping, store)
+    local = store.removeprefix("file:")
+    before = {d for d in os.listdir(local) if d.startswith("signal_month=")}
+    new_months = {r[0] for r in readings.where(F.col("create_ts") >= F.lit(DEFAULT_CUT))
+                  .select(F.trunc("signal_date", "month")).distinct().collect()}
+    untouched = sorted(d for d in before if d != "signal_month=__HIVE_DEFAULT_PARTITION__"
+                       and dt.date.fromisoformat(d.split("=")[1]) not in new_months)
+    stamps = {d: {f: os.path.getmtime(os.path.join(local, d, f)) for f in os.listdir(os.path.join(local, d))}
+              for d in untouched}
     merged = jobs.upsert_hourly_features(spark, readings, column_mapping, store, DEFAULT_CUT)
     assert rows(merged) == rows(jobs.hourly_features(readings, column_mapping))
-    after = {d for d in os.listdir(store.removeprefix("file:")) if d.startswith("signal_date=")}
+    after = {d for d in os.listdir(local) if d.startswith("signal_month=")}
     assert before <= after
-    if stamps:
-        assert {f: os.path.getmtime(os.path.join(part, f)) for f in os.listdir(part)} == stamps
+    for d, files in stamps.items():
+        assert {f: os.path.getmtime(os.path.join(local, d, f)) for f in os.listdir(os.path.join(local, d))} == files
+
+
+def test_upsert_leaves_untouched_months(spark, folder):
+    readings = readings_table(spark, folder)
+    column_mapping = mapping(spark, folder, COLUMN_KIND)
+    store = fresh_path(spark, "test-store-months")
+    jobs.build_feature_store(readings, column_mapping, store)
+    local = store.removeprefix("file:")
+    january = os.path.join(local, "signal_month=2018-01-01")
+    stamps = {f: os.path.getmtime(os.path.join(january, f)) for f in os.listdir(january)}
+    later = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up late readings for one June hour, ingested after every stored row.
+    extra = spark.createDataFrame(
+        [(dt.date(2018, 6, 3), dt.datetime(2018, 6, 3, 5, 10), dt.date(2030, 1, 1), later, "5000", "1", "1", "1")],
+        readings.schema)
+    merged = jobs.upsert_hourly_features(spark, readings.unionByName(extra), column_mapping, store, later)
+    assert {f: os.path.getmtime(os.path.join(january, f)) for f in os.listdir(january)} == stamps
+    assert rows(merged) == rows(jobs.hourly_features(readings.unionByName(extra), column_mapping))
 
 
 def test_stream_copy_equals_table(spark, folder):
