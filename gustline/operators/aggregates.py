@@ -20,9 +20,10 @@ from gustline.functions.measures import is_missing, measure
 from gustline.functions.timeparse import hour_of_day
 from gustline.spec import BAND_COLUMN, HOURLY_KEYS, POWER, SIGNALS, STATUS_COLUMN
 
-# Relative standard deviation of the approximate distinct count.  0.01 keeps
-# 2^14 six-bit registers, about 12 KB, per date.
-APPROX_RSD = 0.01
+# Relative standard deviation of the approximate distinct count.  0.02 keeps
+# 2^12 six-bit registers, about 3 KB, per date; a day has at most 1440
+# reading minutes, which the sketch counts almost exactly.
+APPROX_RSD = 0.02
 
 
 def hour_key(readings: DataFrame) -> Column:
@@ -40,7 +41,8 @@ def daily_distinct_approx(readings: DataFrame, rsd: float = APPROX_RSD) -> DataF
     """``signal_date, approx_distinct_signal_ts``: a HyperLogLog++ estimate per date.
 
     Memory per date is fixed by ``rsd``; the sketch is merged across tasks, so
-    the table is read once with no shuffle of reading times.
+    the table is read once with no shuffle of reading times, and a
+    stream keeps one small sketch per date in its state.
     """
     return readings.groupBy("signal_date").agg(
         F.approx_count_distinct("signal_ts", rsd).alias("approx_distinct_signal_ts")
