@@ -38,11 +38,17 @@ def _part(parts: Column, index: int) -> Column:
     return F.get(parts, index).try_cast("int")
 
 
+def _year(parts: Column) -> Column:
+    # There is no year 0 in the calendar the logger writes; it names no date.
+    year = _part(parts, 2)
+    return F.when(year > 0, year)
+
+
 def signal_date(text: Column | str) -> Column:
     """Calendar date named by the leading ``d M yyyy`` of ``text``, else NULL."""
     text = F.col(text) if isinstance(text, str) else text
     parts = _time_parts(text)
-    midnight = F.try_make_timestamp(_part(parts, 2), _part(parts, 1), _part(parts, 0),
+    midnight = F.try_make_timestamp(_year(parts), _part(parts, 1), _part(parts, 0),
                                     F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     return utc_date(midnight)
 
@@ -55,7 +61,7 @@ def signal_ts(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     parts = _time_parts(text)
-    return F.try_make_timestamp(_part(parts, 2), _part(parts, 1), _part(parts, 0),
+    return F.try_make_timestamp(_year(parts), _part(parts, 1), _part(parts, 0),
                                 _part(parts, 3), _part(parts, 4), F.lit(0), F.lit("UTC"))
 
 

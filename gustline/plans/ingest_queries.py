@@ -28,8 +28,10 @@ from gustline.streaming.sinks import run_to_end
 from gustline.workspace import fresh_path
 
 AUDIT_NOW = dt.datetime(2019, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
-DATE_PREFIX_SQL = r"'^ *([0-9]{1,2} [0-9]{1,2} [0-9]{4})'"
-TS_PREFIX_SQL = r"'^ *([0-9]{1,2} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{1,2})'"
+# Day-month-year prefixes, year 0 excluded: it names no calendar date.
+DATE_PREFIX_SQL = r"'^ *([0-9]{1,2} [0-9]{1,2} ([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3}))'"
+TS_PREFIX_SQL = (r"'^ *([0-9]{1,2} [0-9]{1,2} ([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})"
+                 r" [0-9]{1,2}:[0-9]{1,2})'")
 
 
 def logger_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,8 @@ TIME_TEXTS = [
     ("2018-03-05 14:20", None, None),
     ("05 03 18 14:20", None, None),
     ("00 00 0000 00:00", None, None),
+    ("01 01 0000 00:00", None, None),
+    ("01 01 1000 00:00", dt.date(1000, 1, 1), dt.datetime(1000, 1, 1, 0, 0)),
     ("unknown", None, None),
     ("#VALUE!", None, None),
     ("", None, None),
