@@ -245,17 +245,24 @@ def stable(df: DataFrame) -> DataFrame:
 
 
 def run_power_model(hours: DataFrame, day: dt.date | str = "2018-01-01", split: str = "hash",
-                    seed: int = 42) -> PowerModelRun:
+                    seed: int = 42, out_dir: str | None = None,
+                    fmt: str = DEFAULT_FORMAT) -> PowerModelRun:
     """Train, evaluate on the held-out rows, and predict one day's hours.
 
     ``hours`` is the hourly feature table; it is checkpointed first so that
-    fitting, scoring and the day's predictions share one computation.
+    fitting, scoring and the day's predictions share one computation.  With
+    ``out_dir`` the job also reports: the holdout RMSE and MAE are written
+    as a table there, and the fitted pipeline is saved beside it.
     """
     hours = stable(hours)
     model, split_rows = train(hours, split, seed=seed)
     split_rows = stable(split_rows)
     test = split_rows.where(~F.col("is_train"))
     metrics = evaluate(model.transform(test))
+    if out_dir is not None:
+        write_table(metrics, f"{out_dir}/holdout_metrics", fmt, "overwrite")
+        model.pipeline.write().overwrite().save(f"{out_dir}/power_model")
+        metrics = read_table(hours.sparkSession, f"{out_dir}/holdout_metrics", fmt)
     return PowerModelRun(model, split_rows, metrics, predict_day(model, hours, day))
 
 

@@ -24,6 +24,7 @@ from gustline.plans import jobs
 from gustline.plans.readings_queries import DEFAULT_DAY, mapping, readings_table
 from gustline.plans.sql_parts import USABLE_HOURS
 from gustline.spec import COLUMN_KIND, MODEL_LABEL
+from gustline.workspace import fresh_path
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +76,11 @@ def random_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _run(spark: SparkSession, folder: str, split: str = "hash",
-         day: dt.date = DEFAULT_DAY) -> jobs.PowerModelRun:
+def _run(spark: SparkSession, folder: str, split: str = "hash", day: dt.date = DEFAULT_DAY,
+         report: bool = False) -> jobs.PowerModelRun:
     features = jobs.hourly_features(readings_table(spark, folder), mapping(spark, folder, COLUMN_KIND))
-    return jobs.run_power_model(features, day, split)
+    out_dir = fresh_path(spark, "power-model") if report else None
+    return jobs.run_power_model(features, day, split, out_dir=out_dir)
 
 
 def ridge_fit_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,10 +113,10 @@ def predict_all_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def power_model_day_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the hash split, evaluate, and predict the hours of 2018-01-01."""
-    return _run(spark, folder).day_predictions
+    """Train on the hash split, report holdout RMSE and MAE, and predict the hours of 2018-01-01."""
+    return _run(spark, folder, report=True).day_predictions
 
 
 def power_model_random_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The model job with a seeded random 80/20 split: one day's predictions."""
-    return _run(spark, folder, split="random").day_predictions
+    """The model job with a seeded random 80/20 split: reported metrics, one day's predictions."""
+    return _run(spark, folder, split="random", report=True).day_predictions

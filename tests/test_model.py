@@ -103,3 +103,21 @@ def test_random_split_is_complete_repeatable_and_near_weights(spark, folder):
     assert len(a) == n and a == b
     share = sum(a.values()) / n
     assert abs(share - 0.8) <= 4 * math.sqrt(0.16 / n)
+
+
+def test_model_job_reports_metrics_and_saves_pipeline(spark, folder):
+    from pyspark.ml import PipelineModel
+
+    from gustline.plans import jobs
+    from gustline.plans.readings_queries import mapping, readings_table
+    from gustline.workspace import fresh_path
+
+    out = fresh_path(spark, "test-model-report")
+    hours = jobs.hourly_features(readings_table(spark, folder), mapping(spark, folder, "column"))
+    run = jobs.run_power_model(hours, "2018-01-01", out_dir=out)
+    stored = spark.read.parquet(f"{out}/holdout_metrics").first()
+    assert stored.test_rows == run.split.where("NOT is_train").count()
+    reloaded = PipelineModel.load(f"{out}/power_model")
+    day = run.day_predictions.orderBy("hour").collect()
+    again = reloaded.transform(run.split.where("signal_date = DATE'2018-01-01'")).orderBy("hour").collect()
+    assert [r.prediction for r in day] == [r.prediction for r in again]
