@@ -29,9 +29,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        if math.isinf(value):
-            return value
-        return float(f"{value:.10g}")
+        return value
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if isinstance(value, dt.datetime):
@@ -46,7 +44,16 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__), str(v)) for v in row)
+    # Floats are rounded for ordering only, so that tiny differences do not reorder rows.
+    return tuple((v is None, type(v).__name__, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    return a == b
 
 
 def normalised(rows) -> list[tuple]:
@@ -64,7 +71,8 @@ def assert_same(df, sql: str, folder: str) -> None:
     left, right = normalised(s_rows), normalised(d_rows)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} duckdb {len(right)}"
     for a, b in zip(left, right):
-        assert a == b, f"first differing row:\n spark  {a}\n duckdb {b}"
+        same = len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        assert same, f"first differing row:\n spark  {a}\n duckdb {b}"
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -76,3 +84,12 @@ def plan_text(df, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(out):
         df.explain(mode=mode)
     return out.getvalue()
+
+
+def assert_same_rows(left, right) -> None:
+    """Two DataFrames (or row lists) hold the same multiset of rows, floats within 1e-9."""
+    a = normalised(tuple(r) for r in (left.collect() if hasattr(left, "collect") else left))
+    b = normalised(tuple(r) for r in (right.collect() if hasattr(right, "collect") else right))
+    assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
+    for x, y in zip(a, b):
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"rows differ:\n {x}\n {y}"

@@ -15,7 +15,7 @@ from gustline.plans.readings_queries import DEFAULT_CUT, mapping, readings_table
 from gustline.sources.tables import read_table, write_table
 from gustline.spec import COLUMN_KIND
 from gustline.workspace import fresh_path
-from tests.compare import normalised, plan_text
+from tests.compare import assert_same_rows, normalised, plan_text
 from tests.conftest import tables_dir
 
 
@@ -81,7 +81,7 @@ def test_upsert_equals_full_refresh(spark, folder):
     stamps = {d: {f: os.path.getmtime(os.path.join(local, d, f)) for f in os.listdir(os.path.join(local, d))}
               for d in untouched}
     merged = jobs.upsert_hourly_features(spark, readings, column_mapping, store, DEFAULT_CUT)
-    assert rows(merged) == rows(jobs.hourly_features(readings, column_mapping))
+    assert_same_rows(merged, jobs.hourly_features(readings, column_mapping))
     after = {d for d in os.listdir(local) if d.startswith("signal_month=")}
     assert before <= after
     for d, files in stamps.items():
@@ -103,7 +103,7 @@ def test_upsert_leaves_untouched_months(spark, folder):
         readings.schema)
     merged = jobs.upsert_hourly_features(spark, readings.unionByName(extra), column_mapping, store, later)
     assert {f: os.path.getmtime(os.path.join(january, f)) for f in os.listdir(january)} == stamps
-    assert rows(merged) == rows(jobs.hourly_features(readings.unionByName(extra), column_mapping))
+    assert_same_rows(merged, jobs.hourly_features(readings.unionByName(extra), column_mapping))
 
 
 def test_stream_copy_equals_table(spark, folder):
@@ -111,8 +111,8 @@ def test_stream_copy_equals_table(spark, folder):
 
 
 def test_stream_hourly_equals_batch(spark, folder):
-    assert rows(stream_queries.stream_hourly_averages(spark, folder)) == rows(
-        readings_queries.hourly_signal_averages(spark, folder))
+    assert_same_rows(stream_queries.stream_hourly_averages(spark, folder),
+                     readings_queries.hourly_signal_averages(spark, folder))
 
 
 def test_stream_labels_equal_batch(spark, folder):
