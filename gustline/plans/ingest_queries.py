@@ -20,7 +20,7 @@ from gustline.operators.projections import readings_from_records
 from gustline.operators.quality import undecodable_records
 from gustline.plans import jobs
 from gustline.plans.readings_queries import mapping
-
+from gustline.plans.sql_parts import band, number
 from gustline.sources.tables import read_table, table_path, write_table
 from gustline.sources.topic import Topic, message_text, replay
 from gustline.spec import COLUMN_KIND, MESSAGE_SCHEMA, PLAIN_FIELDS, WIRE_FIELDS, readings_schema
@@ -128,6 +128,50 @@ def json_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
                           *[F.col("data").getField(f.name).alias(f.name) for f in MESSAGE_SCHEMA.fields])
 
 
+def _wire_field(name: str) -> str:
+    return f"json_extract_string(o, '$.\"{name}\"')"
+
+
+# Payloads that are one JSON object, else NULL; fields of anything else are NULL.
+DECODED_MESSAGES_SQL = f"""
+SELECT {_wire_field('Date/Time')} AS t, {_wire_field('LV ActivePower (kW)')} AS p,
+       {_wire_field('Wind Speed (m/s)')} AS s, {_wire_field('Theoretical_Power_Curve (KWh)')} AS c,
+       {_wire_field('Wind Direction (°)')} AS d
+FROM (
+  SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o
+  FROM (SELECT CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j FROM wind_messages) AS v
+) AS m
+"""
+
+TOPIC_TO_HOURLY_FEATURES_SQL = f"""
+SELECT signal_date, hour,
+       avg(p) AS active_power_average, avg(s) AS wind_speed_average,
+       avg(c) AS theo_power_curve_average, avg(d) AS wind_direction_average,
+       {band('avg(p)')} AS generation_status
+FROM (
+  SELECT CAST(try_strptime(regexp_extract(t, {DATE_PREFIX_SQL}, 1), '%d %m %Y') AS DATE) AS signal_date,
+         CAST(hour(try_strptime(regexp_extract(t, {TS_PREFIX_SQL}, 1), '%d %m %Y %H:%M')) AS INTEGER) AS hour,
+         {number('p')} AS p, {number('s')} AS s, {number('c')} AS c, {number('d')} AS d
+  FROM ({DECODED_MESSAGES_SQL}) AS f
+) AS r
+GROUP BY 1, 2
+"""
+
+_OBJECTS_SQL = """
+SELECT "partition", "offset", key, "timestamp", value,
+       CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o
+FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j FROM wind_messages) AS v
+"""
+
+QUARANTINE_UNDECODABLE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", CAST(key AS VARCHAR) AS key_text, "timestamp", decode(value) AS message
+FROM ({_OBJECTS_SQL}) AS m
+WHERE coalesce({_wire_field('Date/Time')}, {_wire_field('LV ActivePower (kW)')}, {_wire_field('Wind Speed (m/s)')},
+               {_wire_field('Theoretical_Power_Curve (KWh)')}, {_wire_field('Wind Direction (°)')}) IS NULL
+"""
+
+
+
 def quarantine_undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records without any wire field, written to a quarantine table and read back."""
     table = fresh_path(spark, "quarantine")

@@ -33,6 +33,9 @@ CASES = {
     "flatten_signals": (ingest.flatten_signals, ingest.FLATTEN_SIGNALS_SQL),
     "audit_stamp": (ingest.audit_stamp, ingest.AUDIT_STAMP_SQL),
     "replay_topic_messages": (ingest.replay_topic_messages, ingest.REPLAY_TOPIC_MESSAGES_SQL),
+    "topic_to_hourly_features": (ingest.topic_to_hourly_features, ingest.TOPIC_TO_HOURLY_FEATURES_SQL),
+    "quarantine_undecodable_messages": (ingest.quarantine_undecodable_messages,
+                                        ingest.QUARANTINE_UNDECODABLE_MESSAGES_SQL),
     "signal_report": (stored.signal_report, stored.SIGNAL_REPORT_SQL),
     "hourly_features_refresh": (stored.hourly_features_refresh, stored.HOURLY_FEATURES_REFRESH_SQL),
     "readings_write_by_date": (stored.readings_write_by_date, stored.READINGS_WRITE_BY_DATE_SQL),
@@ -48,7 +51,7 @@ CASES = {
 
 # Queries whose column mapping, on the odd tables, gives one column two names:
 # there they must fail instead of returning rows.
-AMBIGUOUS_ON_ODD = {"rename_by_mapping", "hourly_band_counts", "hourly_features_refresh",
+AMBIGUOUS_ON_ODD = {"rename_by_mapping", "topic_to_hourly_features", "hourly_band_counts", "hourly_features_refresh",
                     "status_index", "hash_train_test_split", "ridge_fit_coefficients", "score_holdout",
                     "holdout_rmse", "holdout_mae", "predict_all_hours", "power_model_day_predictions"}
 
