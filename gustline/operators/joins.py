@@ -5,15 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest mapping, in rows, that is broadcast to every task.  A name mapping
-# holds a handful of rows; anything past this bound takes the shuffled path.
+# Largest mapping that is broadcast to every task, in rows and in bytes of
+# text.  A name mapping holds a handful of rows; anything past either bound
+# takes the shuffled path.
 BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Number of salts that spread each signal name over tasks on the shuffled path.
 SALTS = 64
 
 
+def mapping_size(lookup: DataFrame) -> tuple[int, int]:
+    """Rows and bytes of text of a mapping, in one pass."""
+    row = lookup.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.coalesce(F.octet_length("sig_name"), F.lit(0))
+                         + F.coalesce(F.octet_length("signal_name"), F.lit(0))), F.lit(0)).alias("bytes"),
+    ).first()
+    return int(row["rows"]), int(row["bytes"])
+
+
 def label_signals(long: DataFrame, mapping: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-                  salts: int = SALTS) -> DataFrame:
+                  salts: int = SALTS, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Left outer join of long signal rows to a name mapping on ``sig_name``.
 
     Each long row gets one output row per mapping row with an equal
@@ -21,15 +33,17 @@ def label_signals(long: DataFrame, mapping: DataFrame, broadcast_max_rows: int =
     ``signal_name`` when none matches.  ``sig_name`` is dropped and the mapped
     name is exposed as ``signal_name``; other columns are copied.
 
-    The mapping is counted first.  Up to ``broadcast_max_rows`` rows it is
-    broadcast, so the long side is never shuffled.  A larger mapping is
+    The mapping is measured first.  Up to ``broadcast_max_rows`` rows and
+    ``broadcast_max_bytes`` of text it is broadcast, so the long side is never
+    shuffled.  A larger mapping is
     joined by shuffle, and because the long side has only a few distinct
     names, each of them holding a large share of all rows, every long row
     takes one of ``salts`` salts and the mapping is copied once per salt.
     """
     lookup = mapping.select("sig_name", F.col("sig_mapping_name").alias("signal_name"))
     others = [c for c in long.columns if c != "sig_name"]
-    if lookup.count() <= broadcast_max_rows:
+    rows, size = mapping_size(lookup)
+    if rows <= broadcast_max_rows and size <= broadcast_max_bytes:
         joined = long.join(F.broadcast(lookup), "sig_name", "left")
     else:
         salted = long.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))

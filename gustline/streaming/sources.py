@@ -8,6 +8,11 @@ from pyspark.sql.types import StructType
 from gustline.sources.topic import Topic
 from gustline.spec import TOPIC_SCHEMA
 
+# Files taken into one micro-batch of a file stream.  Bounding the batch keeps
+# a first run over a large backlog from becoming one huge job, and bounds the
+# work a failed batch repeats.
+FILES_PER_TRIGGER = 1000
+
 
 def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """``(folder, file name)`` when ``path`` is one file, else ``(path, None)``.
@@ -24,7 +29,7 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the files of a folder (or one file) as they appear, oldest first."""
     folder, name = _split_file(spark, path)
     reader = spark.readStream.format(fmt).schema(schema)
@@ -40,7 +45,8 @@ def subscribe(spark: SparkSession, topic: Topic, starting: str = "earliest",
     """Read ``topic`` without end, from its earliest record on first start.
 
     Later starts resume from the query's checkpoint.  ``max_per_trigger``
-    bounds a micro-batch (offsets for Kafka, files for a file topic).
+    bounds a micro-batch: offsets for Kafka (unbounded when not given), files
+    for a file topic (``FILES_PER_TRIGGER`` when not given).
     """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka")
@@ -50,11 +56,11 @@ def subscribe(spark: SparkSession, topic: Topic, starting: str = "earliest",
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load()
-    return stream_files(spark, topic.path, TOPIC_SCHEMA, topic.fmt, max_per_trigger)
+    return stream_files(spark, topic.path, TOPIC_SCHEMA, topic.fmt, max_per_trigger or FILES_PER_TRIGGER)
 
 
 def stream_table(spark: SparkSession, path: str, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Stream a table's files; the schema is taken from the table as it is now."""
     schema = spark.read.format(fmt).load(path).schema
     return stream_files(spark, path, schema, fmt, max_files_per_trigger)
