@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.measures import is_finite
 from gustline.spec import CURVE, DIRECTION, MODEL_FEATURES, MODEL_LABEL, POWER, SPEED, STATUS_COLUMN
+from gustline.workspace import stable
 
 STATUS_INDEX = "generation_status_index"
 REG_PARAM = 0.1
@@ -161,13 +162,13 @@ def train(hours: DataFrame, split: str = "hash", reg: float = REG_PARAM,
           features: Sequence[str] = MODEL_FEATURES, seed: int = SEED) -> tuple[PowerModel, DataFrame]:
     """Fit the status index on all usable rows, then the regression on the training side.
 
-    Returns the model and the usable rows with ``is_train``.  ``hours`` should
-    be a stable table (stored or checkpointed) so that every pass sees the
-    same rows.
+    Returns the model and the usable rows with ``is_train``.  The split is
+    checkpointed before fitting, so training, scoring and evaluation all see
+    one and the same split.
     """
     usable = usable_hours(hours)
     index = fit_status_index(usable)
-    split_rows = with_split(usable, split, seed=seed)
+    split_rows = stable(with_split(usable, split, seed=seed))
     assemble = assembler(features)
     train_rows = split_rows.where("is_train")
     assembled = assemble.transform(index.transform(train_rows))

@@ -45,7 +45,7 @@ from gustline.spec import (
 )
 from gustline.streaming.sinks import append_stream
 from gustline.streaming.sources import subscribe
-from gustline.workspace import ensure_checkpoint_dir, fresh_path
+from gustline.workspace import fresh_path, stable
 
 FEATURE_COLUMNS = (
     "signal_date", "hour", "active_power_average", "wind_speed_average",
@@ -208,8 +208,8 @@ def upsert_hourly_features(spark: SparkSession, readings: DataFrame, column_mapp
     added to the stored partials of the same ``(signal_date, hour)`` (NULL
     keys match NULL keys), which recomputes those hours over old and new rows
     alike; new hours are inserted.  Only the month folders that received new
-    readings, and the one-row folder of undated readings, are rewritten; all
-    other folders keep their files.  The merged rows are staged in the shared
+    readings, and the small folder of undated readings (at most one row per
+    hour), are rewritten; all other folders keep their files.  The merged rows are staged in the shared
     folder first, so no folder is read while it is replaced.
     """
     if since.tzinfo is None:
@@ -238,12 +238,6 @@ class PowerModelRun:
     day_predictions: DataFrame
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def run_power_model(hours: DataFrame, day: dt.date | str = "2018-01-01", split: str = "hash",
                     seed: int = 42, out_dir: str | None = None,
                     fmt: str = DEFAULT_FORMAT) -> PowerModelRun:
@@ -256,7 +250,6 @@ def run_power_model(hours: DataFrame, day: dt.date | str = "2018-01-01", split:
     """
     hours = stable(hours)
     model, split_rows = train(hours, split, seed=seed)
-    split_rows = stable(split_rows)
     test = split_rows.where(~F.col("is_train"))
     metrics = evaluate(model.transform(test))
     if out_dir is not None:

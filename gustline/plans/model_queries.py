@@ -24,13 +24,13 @@ from gustline.plans import jobs
 from gustline.plans.readings_queries import DEFAULT_DAY, mapping, readings_table
 from gustline.plans.sql_parts import USABLE_HOURS
 from gustline.spec import COLUMN_KIND, MODEL_LABEL
-from gustline.workspace import fresh_path
+from gustline.workspace import fresh_path, stable
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly features of the readings, computed once and checkpointed."""
     features = jobs.hourly_features(readings_table(spark, folder), mapping(spark, folder, COLUMN_KIND))
-    return jobs.stable(features)
+    return stable(features)
 
 
 STATUS_INDEX_SQL = f"""
