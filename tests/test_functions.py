@@ -16,6 +16,7 @@ from gustline.spec import MESSAGE_SCHEMA, WIRE_FIELDS
 
 UTC = dt.timezone.utc
 
+# Made-up logger time texts, clean and corrupted, with the date and time each names.
 TIME_TEXTS = [
     ("05 03 2018 14:20", dt.date(2018, 3, 5), dt.datetime(2018, 3, 5, 14, 20)),
     (" 05 03 2018 14:20", dt.date(2018, 3, 5), dt.datetime(2018, 3, 5, 14, 20)),
@@ -66,6 +67,7 @@ def test_time_fields_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+# Made-up measure texts, clean and corrupted, with the number each gives.
 MEASURES = [
     ("1.5", 1.5), ("  12.5 ", 12.5), (" 2 ", 2.0), ("1e3", 1000.0), ("1.2345E+03", 1234.5),
     ("-3.25", -3.25), ("+4", 4.0), (".5", 0.5), ("0.000000000001", 1e-12),

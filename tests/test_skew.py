@@ -19,7 +19,8 @@ HOT = dt.date(2018, 6, 1)
 
 def hot_readings(spark):
     """The sf0.1 readings with about 40% moved onto one date, as a stuck logger clock would,
-    stored as 16 files like a table that many writers appended to."""
+    stored as 16 files like a table that many writers appended to.  The moved dates are
+    made up for the test."""
     readings = readings_table(spark, tables_dir("sf0.1"))
     hot = F.pmod(F.xxhash64(*readings.columns), F.lit(10)) < 4
     moved = readings.withColumn("signal_date", F.when(hot, F.lit(HOT)).otherwise(F.col("signal_date")))
