@@ -46,6 +46,8 @@ def snapshot_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = DEFAUL
     aggregate per key, and every micro-batch replaces the table with the
     updated result.  The result has one row per key, so it stays small next
     to the stream.  A batch replayed after a failure rewrites the same rows.
+    A Parquet overwrite is not atomic, so a reader racing a batch may see the
+    table empty; with ``fmt="delta"`` each replacement is one commit.
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.format(fmt).mode("overwrite").save(path)
