@@ -62,6 +62,14 @@ def hourly_averages(readings: DataFrame, names: Sequence[str] | None = None) ->
     )
 
 
+def hourly_averages_by(readings: DataFrame, keys: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
+    """Hourly means as in :func:`hourly_averages`, further split by the columns ``keys``."""
+    names = list(names) if names is not None else [s.hourly for s in SIGNALS]
+    return readings.groupBy(*keys, "signal_date", hour_key(readings)).agg(
+        *[F.avg(measure(readings, s.column)).alias(n) for s, n in zip(SIGNALS, names)]
+    )
+
+
 def hourly_state(readings: DataFrame) -> DataFrame:
     """Mergeable hourly partials: per ``(signal_date, hour)``, each measure's sum and count.
 

@@ -48,7 +48,7 @@ def flatten_signals(df: DataFrame, struct: str | None = "data", names: str = "wi
 
 
 def to_readings(df: DataFrame, struct: str | None = "data", names: str = "wire",
-                now: dt.datetime | None = None) -> DataFrame:
+                now: dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Typed readings from logger fields: parsed times, numeric measures, ingest stamp.
 
     One row per input row.  ``signal_date`` and ``signal_ts`` come from the
@@ -57,16 +57,23 @@ def to_readings(df: DataFrame, struct: str | None = "data", names: str = "wire",
     """
     time_text = _source(struct, WIRE_TIME if names == "wire" else PLAIN_TIME)
     typed = df.select(
+        *keep,
         signal_date(time_text).alias("signal_date"),
         signal_ts(time_text).alias("signal_ts"),
         *[as_measure(_source(struct, getattr(s, names))).alias(s.column) for s in SIGNALS],
     )
-    return with_audit(typed, now).select(*READINGS_COLUMNS)
+    return with_audit(typed, now).select(*READINGS_COLUMNS, *keep)
 
 
-def readings_from_records(records: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Readings from topic records: one reading per record, malformed ones included."""
-    return to_readings(records.select(decode("value").alias("data")), struct="data", names="wire", now=now)
+def readings_from_records(records: DataFrame, now: dt.datetime | None = None,
+                          keep: Sequence[str] = ()) -> DataFrame:
+    """Readings from topic records: one reading per record, malformed ones included.
+
+    Columns named in ``keep`` (such as the record ``key``) are carried along
+    after the readings columns.
+    """
+    decoded = records.select(*keep, decode("value").alias("data"))
+    return to_readings(decoded, struct="data", names="wire", now=now, keep=keep)
 
 
 def readings_from_logger_rows(rows: DataFrame, names: str = "plain",

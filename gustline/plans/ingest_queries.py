@@ -17,13 +17,24 @@ from gustline.functions.messages import decode
 from gustline.functions.timeparse import signal_date, signal_ts
 from gustline.operators.projections import flatten_signals as lift_signals
 from gustline.operators.projections import readings_from_records
+from gustline.operators.aggregates import hourly_averages_by
+from gustline.operators.projections import with_band
 from gustline.operators.quality import undecodable_records
 from gustline.plans import jobs
 from gustline.plans.readings_queries import mapping
 from gustline.plans.sql_parts import band, number
 from gustline.sources.tables import read_table, table_path, write_table
 from gustline.sources.topic import Topic, message_text, replay
-from gustline.spec import COLUMN_KIND, MESSAGE_SCHEMA, PLAIN_FIELDS, WIRE_FIELDS, readings_schema
+from gustline.spec import (
+    COLUMN_KIND,
+    MESSAGE_SCHEMA,
+    PLAIN_FIELDS,
+    POWER,
+    SIGNALS,
+    STATUS_COLUMN,
+    WIRE_FIELDS,
+    readings_schema,
+)
 from gustline.streaming.sinks import run_to_end
 from gustline.workspace import fresh_path
 
@@ -112,6 +123,19 @@ def topic_to_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.hourly_features(readings, mapping(spark, folder, COLUMN_KIND))
 
 
+def hourly_features_by_sender(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means and band per sender (the record key as text) straight from the topic.
+
+    One row per (sender, date, hour); keyless records form their own sender
+    group.  A sender holding a large share of all records is reduced to one
+    row per task before the shuffle, like any other hot key.
+    """
+    records = replay(spark, telemetry_topic(folder)).withColumn("sender", F.col("key").cast("string"))
+    readings = readings_from_records(records, keep=["sender"])
+    hourly = hourly_averages_by(readings, ["sender"], names=[s.feature for s in SIGNALS])
+    return with_band(hourly, power=POWER.feature, out=STATUS_COLUMN)
+
+
 REPLAY_TOPIC_MESSAGES_SQL = 'SELECT "partition", "offset", decode(value) AS message FROM wind_messages'
 
 
@@ -208,3 +232,24 @@ def csv_files_to_readings(spark: SparkSession, csv_path: str) -> DataFrame:
 # Column names of logger rows as CSV files carry them, for writers of such files.
 CSV_HEADER = dict(zip(PLAIN_FIELDS, WIRE_FIELDS))
 
+
+
+HOURLY_FEATURES_BY_SENDER_SQL = f"""
+SELECT sender, signal_date, hour,
+       avg(p) AS active_power_average, avg(s) AS wind_speed_average,
+       avg(c) AS theo_power_curve_average, avg(d) AS wind_direction_average,
+       {band('avg(p)')} AS generation_status
+FROM (
+  SELECT CAST(key AS VARCHAR) AS sender,
+         CAST(try_strptime(regexp_extract(t, {DATE_PREFIX_SQL}, 1), '%d %m %Y') AS DATE) AS signal_date,
+         CAST(hour(try_strptime(regexp_extract(t, {TS_PREFIX_SQL}, 1), '%d %m %Y %H:%M')) AS INTEGER) AS hour,
+         {number('p')} AS p, {number('s')} AS s, {number('c')} AS c, {number('d')} AS d
+  FROM (
+    SELECT key, {_wire_field('Date/Time')} AS t, {_wire_field('LV ActivePower (kW)')} AS p,
+           {_wire_field('Wind Speed (m/s)')} AS s, {_wire_field('Theoretical_Power_Curve (KWh)')} AS c,
+           {_wire_field('Wind Direction (°)')} AS d
+    FROM ({_OBJECTS_SQL}) AS m
+  ) AS f
+) AS r
+GROUP BY 1, 2, 3
+"""

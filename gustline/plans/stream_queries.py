@@ -61,3 +61,8 @@ def stream_label_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Banded, labelled signal rows appended continuously from the readings stream."""
     labelled = jobs.labelled_signals(_readings_stream(spark, folder), mapping(spark, folder, WIRE_KIND))
     return _append(spark, labelled, "labelled-signals")
+
+
+def stream_ingest_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingest date, rows lacking a readable date, time or measure, kept current as readings stream in."""
+    return _snapshot(spark, agg.ingest_quality_counts(_readings_stream(spark, folder)), "ingest-quality")

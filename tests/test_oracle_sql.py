@@ -8,6 +8,7 @@ from gustline.plans import ingest_queries as ingest
 from gustline.plans import job_queries as stored
 from gustline.plans import model_queries as model
 from gustline.plans import readings_queries as readings
+from gustline.plans import stream_queries as streams
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
@@ -36,6 +37,8 @@ CASES = {
     "topic_to_hourly_features": (ingest.topic_to_hourly_features, ingest.TOPIC_TO_HOURLY_FEATURES_SQL),
     "quarantine_undecodable_messages": (ingest.quarantine_undecodable_messages,
                                         ingest.QUARANTINE_UNDECODABLE_MESSAGES_SQL),
+    "hourly_features_by_sender": (ingest.hourly_features_by_sender, ingest.HOURLY_FEATURES_BY_SENDER_SQL),
+    "stream_ingest_quality_counts": (streams.stream_ingest_quality_counts, readings.INGEST_QUALITY_COUNTS_SQL),
     "signal_report": (stored.signal_report, stored.SIGNAL_REPORT_SQL),
     "hourly_features_refresh": (stored.hourly_features_refresh, stored.HOURLY_FEATURES_REFRESH_SQL),
     "readings_write_by_date": (stored.readings_write_by_date, stored.READINGS_WRITE_BY_DATE_SQL),
