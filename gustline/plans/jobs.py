@@ -80,14 +80,17 @@ def ingest_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None
 
 def run_ingest(spark: SparkSession, topic: Topic, table: str, checkpoint: str,
                fmt: str = DEFAULT_FORMAT, trigger: str | None = "available_now",
-               max_per_trigger: int | None = None) -> StreamingQuery:
+               max_per_trigger: int | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Stream ``topic`` into the readings table at ``table``.
 
     Every record gives one reading.  The checkpoint makes restarts resume after
     the last committed batch; ``trigger="available_now"`` stops once the
     records present at start are stored, another trigger runs until stopped.
+    ``partition_by=("create_date",)`` lays the table out by ingest date, so
+    jobs that read only recent ingests skip the older folders.
     """
-    return append_stream(ingest_stream(spark, topic, max_per_trigger), table, checkpoint, fmt, trigger)
+    return append_stream(ingest_stream(spark, topic, max_per_trigger), table, checkpoint, fmt, trigger,
+                         partition_by=partition_by)
 
 
 def load_logger_rows(rows: DataFrame, table: str, names: str = "plain",

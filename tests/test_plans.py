@@ -88,3 +88,27 @@ def test_day_predictions_filter_before_model(spark, folder):
     model, _ = train(stored)
     plan = plan_text(predict_day(model, stored, "2018-01-01"))
     assert "EqualTo(signal_date,2018-01-01)" in plan
+
+
+def test_upsert_reads_new_readings_through_a_pushed_cut(spark, folder):
+    from pyspark.sql import functions as F
+
+    from gustline.operators.aggregates import hourly_state
+    from gustline.plans.readings_queries import DEFAULT_CUT
+
+    fresh = readings_table(spark, folder).where(F.col("create_ts") >= F.lit(DEFAULT_CUT))
+    assert "GreaterThanOrEqual(create_ts," in plan_text(hourly_state(fresh))
+
+
+def test_ingest_by_create_date_prunes_old_ingests(spark):
+    from pyspark.sql import functions as F
+
+    from gustline.plans.ingest_queries import telemetry_topic
+    from gustline.streaming.sinks import run_to_end
+
+    table, checkpoint = fresh_path(spark, "plan-ingest"), fresh_path(spark, "plan-ingest-checkpoint")
+    run_to_end(jobs.run_ingest(spark, telemetry_topic(tables_dir("sf0.001")), table, checkpoint,
+                               partition_by=("create_date",)))
+    recent = spark.read.parquet(table).where(F.col("create_date") >= F.current_date())
+    assert "PartitionFilters: [isnotnull(create_date" in plan_text(recent)
+    assert recent.count() == spark.read.parquet(table).count()
