@@ -71,6 +71,13 @@ SELECT u.*, s.generation_status_index,
 FROM ({USABLE_HOURS}) AS u JOIN ({STATUS_INDEX_SQL}) AS s USING (generation_status)
 """
 
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT signal_date, hour,
+       [wind_speed_average, theo_power_curve_average, wind_direction_average, generation_status_index] AS features,
+       active_power_average AS label
+FROM ({HOURS_WITH_INDEX_SQL}) AS h
+"""
+
 _X = ("wind_speed_average", "theo_power_curve_average", "wind_direction_average", "generation_status_index")
 _REG = 0.1
 

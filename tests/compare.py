@@ -38,6 +38,8 @@ def _norm(value):
         return value
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
@@ -45,10 +47,18 @@ def _norm(value):
 
 def _key(row):
     # Floats are rounded for ordering only, so that tiny differences do not reorder rows.
-    return tuple((v is None, type(v).__name__, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
+    def one(v):
+        if isinstance(v, float):
+            return f"{v:.6g}"
+        if isinstance(v, tuple):
+            return str(tuple(one(x) for x in v))
+        return str(v)
+    return tuple((v is None, type(v).__name__, one(v)) for v in row)
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
         if math.isinf(a) or math.isinf(b):
             return a == b

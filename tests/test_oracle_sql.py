@@ -44,6 +44,7 @@ CASES = {
     "readings_write_by_date": (stored.readings_write_by_date, stored.READINGS_WRITE_BY_DATE_SQL),
     "status_index": (model.status_index, model.STATUS_INDEX_SQL),
     "hash_train_test_split": (model.hash_train_test_split, model.HASH_TRAIN_TEST_SPLIT_SQL),
+    "assemble_features": (model.assemble_features, model.ASSEMBLE_FEATURES_SQL),
     "ridge_fit_coefficients": (model.ridge_fit_coefficients, model.RIDGE_FIT_COEFFICIENTS_SQL),
     "score_holdout": (model.score_holdout, model.SCORE_HOLDOUT_SQL),
     "holdout_rmse": (model.holdout_rmse, model.HOLDOUT_RMSE_SQL),
@@ -55,7 +56,7 @@ CASES = {
 # Queries whose column mapping, on the odd tables, gives one column two names:
 # there they must fail instead of returning rows.
 AMBIGUOUS_ON_ODD = {"rename_by_mapping", "topic_to_hourly_features", "hourly_band_counts", "hourly_features_refresh",
-                    "status_index", "hash_train_test_split", "ridge_fit_coefficients", "score_holdout",
+                    "status_index", "hash_train_test_split", "assemble_features", "ridge_fit_coefficients", "score_holdout",
                     "holdout_rmse", "holdout_mae", "predict_all_hours", "power_model_day_predictions"}
 
 
