@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import aggregates as agg
 from gustline.plans import jobs
-from gustline.plans.ingest_queries import telemetry_topic
-from gustline.plans.readings_queries import mapping
+from gustline.plans.ingest_queries import REPLAY_TOPIC_MESSAGES_SQL, telemetry_topic
+from gustline.plans.job_queries import SIGNAL_REPORT_SQL
+from gustline.plans.readings_queries import (
+    HOURLY_SIGNAL_AVERAGES_SQL,
+    INGEST_QUALITY_COUNTS_SQL,
+    TABLE_SCAN_READINGS_SQL,
+    mapping,
+)
 from gustline.sources.tables import read_table, table_path
 from gustline.sources.topic import message_text
 from gustline.spec import WIRE_KIND
@@ -37,6 +43,13 @@ def _snapshot(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     return read_table(spark, table)
 
 
+STREAM_SUBSCRIBE_VALUES_SQL = REPLAY_TOPIC_MESSAGES_SQL
+STREAM_COPY_READINGS_SQL = TABLE_SCAN_READINGS_SQL
+STREAM_HOURLY_AVERAGES_SQL = HOURLY_SIGNAL_AVERAGES_SQL
+STREAM_LABEL_SIGNALS_SQL = SIGNAL_REPORT_SQL
+STREAM_INGEST_QUALITY_COUNTS_SQL = INGEST_QUALITY_COUNTS_SQL
+
+
 def stream_subscribe_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record's payload, delivered once through a checkpointed stream."""
     return _append(spark, message_text(subscribe(spark, telemetry_topic(folder))), "topic-values")

@@ -38,7 +38,11 @@ CASES = {
     "quarantine_undecodable_messages": (ingest.quarantine_undecodable_messages,
                                         ingest.QUARANTINE_UNDECODABLE_MESSAGES_SQL),
     "hourly_features_by_sender": (ingest.hourly_features_by_sender, ingest.HOURLY_FEATURES_BY_SENDER_SQL),
-    "stream_ingest_quality_counts": (streams.stream_ingest_quality_counts, readings.INGEST_QUALITY_COUNTS_SQL),
+    "stream_ingest_quality_counts": (streams.stream_ingest_quality_counts, streams.STREAM_INGEST_QUALITY_COUNTS_SQL),
+    "stream_subscribe_values": (streams.stream_subscribe_values, streams.STREAM_SUBSCRIBE_VALUES_SQL),
+    "stream_copy_readings": (streams.stream_copy_readings, streams.STREAM_COPY_READINGS_SQL),
+    "stream_hourly_averages": (streams.stream_hourly_averages, streams.STREAM_HOURLY_AVERAGES_SQL),
+    "stream_label_signals": (streams.stream_label_signals, streams.STREAM_LABEL_SIGNALS_SQL),
     "signal_report": (stored.signal_report, stored.SIGNAL_REPORT_SQL),
     "hourly_features_refresh": (stored.hourly_features_refresh, stored.HOURLY_FEATURES_REFRESH_SQL),
     "readings_write_by_date": (stored.readings_write_by_date, stored.READINGS_WRITE_BY_DATE_SQL),
