@@ -93,6 +93,17 @@ def flatten_signals(spark: SparkSession, folder: str) -> DataFrame:
     return lift_signals(logger_rows(spark, folder), struct=None, names="plain")
 
 
+def _json_object_sql(pairs) -> str:
+    """SQL for one JSON object per row: a key per non-NULL cell, in column order."""
+    members = ", ".join(f"""'"{wire}":' || to_json({plain})""" for plain, wire in pairs)
+    return f"'{{' || concat_ws(',', {members}) || '}}'"
+
+
+LOGGER_JSON_SQL = _json_object_sql(zip(PLAIN_FIELDS, WIRE_FIELDS))
+
+JSON_ENCODE_ROWS_SQL = f"SELECT {LOGGER_JSON_SQL} AS value FROM scada_export"
+
+
 def json_encode_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON object per logger row, keyed by wire names in column order."""
     return jobs.logger_messages(logger_rows(spark, folder), names="plain")

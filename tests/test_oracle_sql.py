@@ -33,6 +33,7 @@ CASES = {
     "parse_signal_ts": (ingest.parse_signal_ts, ingest.PARSE_SIGNAL_TS_SQL),
     "flatten_signals": (ingest.flatten_signals, ingest.FLATTEN_SIGNALS_SQL),
     "audit_stamp": (ingest.audit_stamp, ingest.AUDIT_STAMP_SQL),
+    "json_encode_rows": (ingest.json_encode_rows, ingest.JSON_ENCODE_ROWS_SQL),
     "replay_topic_messages": (ingest.replay_topic_messages, ingest.REPLAY_TOPIC_MESSAGES_SQL),
     "topic_to_hourly_features": (ingest.topic_to_hourly_features, ingest.TOPIC_TO_HOURLY_FEATURES_SQL),
     "quarantine_undecodable_messages": (ingest.quarantine_undecodable_messages,
