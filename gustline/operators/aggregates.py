@@ -83,6 +83,32 @@ def hourly_state(readings: DataFrame) -> DataFrame:
     return readings.groupBy("signal_date", hour_key(readings)).agg(*aggs)
 
 
+def report_state(readings: DataFrame) -> DataFrame:
+    """Hourly partials plus the number of distinct reading times in each hour.
+
+    Readings are first reduced to one row per ``(signal_date, hour,
+    signal_ts)`` (partial sums and counts), then to one row per hour; each
+    reading time falls in exactly one hour, so ``distinct_ts`` summed over a
+    date's hours is that date's distinct count.  One scan of the readings
+    thus serves both the daily count and the hourly means; both shuffles
+    carry only pre-reduced rows, at most one per reading time.
+    """
+    per_time = readings.groupBy("signal_date", hour_key(readings), "signal_ts").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[agg for s in SIGNALS for agg in (F.sum(measure(readings, s.column)).alias(f"sum_{s.column}"),
+                                          F.count(measure(readings, s.column)).alias(f"n_{s.column}"))],
+    )
+    aggs = [F.sum("rows").alias("rows"), F.count("signal_ts").alias("distinct_ts")]
+    for s in SIGNALS:
+        aggs += [F.sum(f"sum_{s.column}").alias(f"sum_{s.column}"), F.sum(f"n_{s.column}").alias(f"n_{s.column}")]
+    return per_time.groupBy(*HOURLY_KEYS).agg(*aggs)
+
+
+def daily_distinct_from_state(state: DataFrame) -> DataFrame:
+    """``signal_date, distinct_signal_ts_count`` from :func:`report_state` rows."""
+    return state.groupBy("signal_date").agg(F.sum("distinct_ts").cast("bigint").alias("distinct_signal_ts_count"))
+
+
 def merge_state(*states: DataFrame) -> DataFrame:
     """Add up hourly partials by key; NULL keys match NULL keys."""
     union = states[0]

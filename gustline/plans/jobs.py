@@ -17,10 +17,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 from gustline.functions.messages import encode_messages
 from gustline.ml.power_model import PowerModel, evaluate, predict_day, train
 from gustline.operators.aggregates import (
-    daily_distinct,
+    daily_distinct_from_state,
     hourly_averages,
     hourly_state,
     merge_state,
+    report_state,
     state_means,
 )
 from gustline.operators.joins import label_signals
@@ -140,11 +141,14 @@ def run_signal_report(spark: SparkSession, readings: DataFrame, wire_mapping: Da
                       out_dir: str, fmt: str = DEFAULT_FORMAT) -> SignalReport:
     """Report daily distinct times and hourly averages; store the labelled signals.
 
-    The two reports replace their tables on every run; the labelled table is
-    written once and the job fails if it already exists.
+    Both reports come from one aggregation of the readings, checkpointed
+    once (one row per hour); the labelled rows take a second scan.  The two
+    reports replace their tables on every run; the labelled table is written
+    once and the job fails if it already exists.
     """
-    write_table(daily_distinct(readings), f"{out_dir}/daily_distinct_timestamps", fmt, "overwrite")
-    write_table(hourly_averages(readings), f"{out_dir}/hourly_signal_averages", fmt, "overwrite")
+    state = stable(report_state(readings))
+    write_table(daily_distinct_from_state(state), f"{out_dir}/daily_distinct_timestamps", fmt, "overwrite")
+    write_table(state_means(state), f"{out_dir}/hourly_signal_averages", fmt, "overwrite")
     write_table(labelled_signals(readings, wire_mapping), f"{out_dir}/labelled_signals", fmt, "errorifexists")
     return SignalReport(
         read_table(spark, f"{out_dir}/daily_distinct_timestamps", fmt),
@@ -159,14 +163,23 @@ class FeatureRefresh:
     features: DataFrame
 
 
+def features_from_state(state: DataFrame, column_mapping: DataFrame) -> DataFrame:
+    """Hourly features from hourly partials, named as :func:`hourly_features` names them."""
+    means = state_means(state, names=[s.generated_avg for s in SIGNALS])
+    return rename_columns(with_band(means, power=POWER.generated_avg), column_mapping)
+
+
 def run_hourly_features(spark: SparkSession, readings: DataFrame, column_mapping: DataFrame,
                         out_dir: str, fmt: str = DEFAULT_FORMAT) -> FeatureRefresh:
     """Report daily distinct times and rebuild the whole hourly feature table.
 
-    Both tables are overwritten, so a rerun leaves the same tables.
+    One scan of the readings feeds both tables through a checkpointed
+    hourly aggregate.  Both tables are overwritten, so a rerun leaves the
+    same tables.
     """
-    write_table(daily_distinct(readings), f"{out_dir}/daily_distinct_timestamps", fmt, "overwrite")
-    write_table(hourly_features(readings, column_mapping), f"{out_dir}/hourly_features", fmt, "overwrite")
+    state = stable(report_state(readings))
+    write_table(daily_distinct_from_state(state), f"{out_dir}/daily_distinct_timestamps", fmt, "overwrite")
+    write_table(features_from_state(state, column_mapping), f"{out_dir}/hourly_features", fmt, "overwrite")
     return FeatureRefresh(
         read_table(spark, f"{out_dir}/daily_distinct_timestamps", fmt),
         read_table(spark, f"{out_dir}/hourly_features", fmt),

@@ -152,3 +152,16 @@ def test_stream_rerun_adds_nothing(spark, folder):
     run_to_end(append_stream(stream_table(spark, source), table, checkpoint))
     run_to_end(append_stream(stream_table(spark, source), table, checkpoint))
     assert spark.read.parquet(table).count() == readings_table(spark, folder).count()
+
+
+def test_job_reports_equal_standalone_queries(spark, folder):
+    from tests.compare import assert_same
+
+    readings = readings_table(spark, folder)
+    report = jobs.run_signal_report(spark, readings, mapping(spark, folder, "wire"), fresh_path(spark, "test-report"))
+    assert_same(report.daily, readings_queries.DAILY_DISTINCT_TIMESTAMPS_SQL, folder)
+    assert_same(report.hourly, readings_queries.HOURLY_SIGNAL_AVERAGES_SQL, folder)
+    refresh = jobs.run_hourly_features(spark, readings, mapping(spark, folder, COLUMN_KIND),
+                                       fresh_path(spark, "test-refresh"))
+    assert_same(refresh.daily, readings_queries.DAILY_DISTINCT_TIMESTAMPS_SQL, folder)
+    assert_same(refresh.features, readings_queries.RENAME_BY_MAPPING_SQL, folder)
