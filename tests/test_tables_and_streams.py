@@ -165,3 +165,11 @@ def test_job_reports_equal_standalone_queries(spark, folder):
                                        fresh_path(spark, "test-refresh"))
     assert_same(refresh.daily, readings_queries.DAILY_DISTINCT_TIMESTAMPS_SQL, folder)
     assert_same(refresh.features, readings_queries.RENAME_BY_MAPPING_SQL, folder)
+
+
+def test_topic_features_equal_features_of_ingested_table(spark, folder):
+    from gustline.plans import ingest_queries
+
+    ingested = ingest_queries.ingest_messages_to_readings(spark, folder)
+    assert_same_rows(ingest_queries.topic_to_hourly_features(spark, folder),
+                     jobs.hourly_features(ingested, mapping(spark, folder, COLUMN_KIND)))
