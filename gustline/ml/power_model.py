@@ -172,7 +172,7 @@ def train(hours: DataFrame, split: str = "hash", reg: float = REG_PARAM,
     assemble = assembler(features)
     train_rows = split_rows.where("is_train")
     assembled = assemble.transform(index.transform(train_rows))
-    regression = fit_power_model(assembled)
+    regression = fit_power_model(assembled, reg)
     model = PowerModel(PipelineModel(stages=[index, assemble, regression]),
                        int(regression.summary.numInstances))
     return model, split_rows

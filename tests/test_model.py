@@ -121,3 +121,12 @@ def test_model_job_reports_metrics_and_saves_pipeline(spark, folder):
     day = run.day_predictions.orderBy("hour").collect()
     again = reloaded.transform(run.split.where("signal_date = DATE'2018-01-01'")).orderBy("hour").collect()
     assert [r.prediction for r in day] == [r.prediction for r in again]
+
+
+def test_regularisation_strength_is_used(spark, folder):
+    from gustline.ml.power_model import train
+
+    hours = model.feature_table(spark, folder)
+    weak, _ = train(hours, reg=0.0)
+    strong, _ = train(hours, reg=10.0)
+    assert abs(strong.regression.coefficients[3]) < abs(weak.regression.coefficients[3])
