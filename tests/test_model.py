@@ -123,10 +123,11 @@ def test_model_job_reports_metrics_and_saves_pipeline(spark, folder):
     assert [r.prediction for r in day] == [r.prediction for r in again]
 
 
-def test_regularisation_strength_is_used(spark, folder):
+def test_regularisation_strength_is_used(spark, folder, assembled):
     from gustline.ml.power_model import train
 
-    hours = model.feature_table(spark, folder)
-    weak, _ = train(hours, reg=0.0)
-    strong, _ = train(hours, reg=10.0)
-    assert abs(strong.regression.coefficients[3]) < abs(weak.regression.coefficients[3])
+    strong, _ = train(model.feature_table(spark, folder), reg=10.0)
+    rows = assembled[assembled.is_train]
+    beta, intercept = closed_form(np.vstack(rows.features.to_numpy()), rows.label.to_numpy(), 10.0)
+    np.testing.assert_allclose(strong.regression.coefficients.toArray(), beta, rtol=1e-6, atol=1e-8)
+    assert strong.regression.intercept == pytest.approx(intercept, rel=1e-6, abs=1e-8)
