@@ -7,6 +7,7 @@ tables, so jobs compose through storage the way separate applications do.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gustline.functions.messages import encode_messages
-from gustline.ml.power_model import PowerModel, evaluate, predict_day, train
+from gustline.ml.power_model import REG_PARAM, PowerModel, evaluate, predict_day, train
 from gustline.operators.aggregates import (
     daily_distinct_from_state,
     hourly_averages,
@@ -37,6 +38,7 @@ from gustline.sources.tables import DEFAULT_FORMAT, read_table, replace_partitio
 from gustline.sources.topic import Topic, publish
 from gustline.spec import (
     BAND_COLUMN,
+    MODEL_FEATURES,
     PLAIN_FIELDS,
     POWER,
     READINGS_COLUMNS,
@@ -255,8 +257,8 @@ class PowerModelRun:
 
 
 def run_power_model(hours: DataFrame, day: dt.date | str = "2018-01-01", split: str = "hash",
-                    seed: int = 42, out_dir: str | None = None,
-                    fmt: str = DEFAULT_FORMAT) -> PowerModelRun:
+                    seed: int = 42, out_dir: str | None = None, fmt: str = DEFAULT_FORMAT,
+                    reg: float = REG_PARAM, features: Sequence[str] = MODEL_FEATURES) -> PowerModelRun:
     """Train, evaluate on the held-out rows, and predict one day's hours.
 
     ``hours`` is the hourly feature table; it is checkpointed first so that
@@ -265,7 +267,7 @@ def run_power_model(hours: DataFrame, day: dt.date | str = "2018-01-01", split:
     as a table there, and the fitted pipeline is saved beside it.
     """
     hours = stable(hours)
-    model, split_rows = train(hours, split, seed=seed)
+    model, split_rows = train(hours, split, reg=reg, features=features, seed=seed)
     test = split_rows.where(~F.col("is_train"))
     metrics = evaluate(model.transform(test))
     if out_dir is not None:
