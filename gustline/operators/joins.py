@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ def mapping_size(lookup: DataFrame) -> tuple[int, int]:
     return int(row["rows"]), int(row["bytes"])
 
 
-def label_signals(long: DataFrame, mapping: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-                  salts: int = SALTS, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+def label_signals(long: DataFrame, mapping: DataFrame, keys: Sequence[str] | None = None,
+                  broadcast_max_rows: int = BROADCAST_MAX_ROWS, salts: int = SALTS,
+                  broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Left outer join of long signal rows to a name mapping on ``sig_name``.
 
     Each long row gets one output row per mapping row with an equal
@@ -33,14 +36,20 @@ def label_signals(long: DataFrame, mapping: DataFrame, broadcast_max_rows: int =
     ``signal_name`` when none matches.  ``sig_name`` is dropped and the mapped
     name is exposed as ``signal_name``; other columns are copied.
 
-    The mapping is measured first.  Up to ``broadcast_max_rows`` rows and
+    ``keys``, when given, are all the ``sig_name`` values the long rows can
+    carry (the wire names, for the long form of readings); mapping rows for
+    other names cannot match and are dropped first.
+
+    The remaining mapping is measured.  Up to ``broadcast_max_rows`` rows and
     ``broadcast_max_bytes`` of text it is broadcast, so the long side is never
-    shuffled.  A larger mapping is
-    joined by shuffle, and because the long side has only a few distinct
-    names, each of them holding a large share of all rows, every long row
-    takes one of ``salts`` salts and the mapping is copied once per salt.
+    shuffled.  A larger mapping is joined by shuffle, and because the long
+    side has only a few distinct names, each of them holding a large share of
+    all rows, every long row takes one of ``salts`` salts and the mapping is
+    copied once per salt.
     """
     lookup = mapping.select("sig_name", F.col("sig_mapping_name").alias("signal_name"))
+    if keys is not None:
+        lookup = lookup.where(F.col("sig_name").isin(list(keys)))
     others = [c for c in long.columns if c != "sig_name"]
     rows, size = mapping_size(lookup)
     if rows <= broadcast_max_rows and size <= broadcast_max_bytes:

@@ -128,7 +128,7 @@ def banded_long(readings: DataFrame) -> DataFrame:
 
 def labelled_signals(readings: DataFrame, wire_mapping: DataFrame) -> DataFrame:
     """Banded long signal rows with their mapped ``signal_name``."""
-    labelled = label_signals(banded_long(readings), wire_mapping)
+    labelled = label_signals(banded_long(readings), wire_mapping, keys=[s.wire for s in SIGNALS])
     return labelled.select(*LABELLED_COLUMNS)
 
 

@@ -119,7 +119,7 @@ LEFT JOIN (SELECT sig_name, sig_mapping_name FROM signal_names WHERE map_kind =
 def label_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Long signal rows with the wire mapping's signal name, unmapped rows kept."""
     long = to_long(readings_table(spark, folder))
-    labelled = join_labels(long, mapping(spark, folder, WIRE_KIND))
+    labelled = join_labels(long, mapping(spark, folder, WIRE_KIND), keys=[s.wire for s in SIGNALS])
     return labelled.select("signal_date", "signal_ts", "create_date", "create_ts", "signal_value", "signal_name")
 
 
