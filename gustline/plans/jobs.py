@@ -218,6 +218,18 @@ def read_feature_store(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT
     return read_table(spark, path, fmt).select(*FEATURE_COLUMNS)
 
 
+def touched_partials(stored: DataFrame, new_state: DataFrame) -> DataFrame:
+    """The stored partials of the months that ``new_state`` touches, and of undated hours.
+
+    The month filter is a semi join on the partition column, which Spark turns
+    into dynamic partition pruning: only the touched month folders are read.
+    """
+    touched = new_state.select(F.trunc("signal_date", "month").alias(STORE_PARTITION)).distinct()
+    kept = (stored.join(touched, STORE_PARTITION, "left_semi")
+                  .unionByName(stored.where(F.col(STORE_PARTITION).isNull())))
+    return kept.select(*new_state.columns)
+
+
 def upsert_hourly_features(spark: SparkSession, readings: DataFrame, column_mapping: DataFrame,
                            path: str, since: dt.datetime, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Merge readings ingested at or after ``since`` into the feature store at ``path``.
@@ -234,11 +246,8 @@ def upsert_hourly_features(spark: SparkSession, readings: DataFrame, column_mapp
         since = since.replace(tzinfo=dt.timezone.utc)
     fresh = readings.where(F.col("create_ts") >= F.lit(since))
     new_state = hourly_state(fresh)
-    stored = read_table(spark, path, fmt)
-    touched = new_state.select(F.trunc("signal_date", "month").alias(STORE_PARTITION)).distinct()
-    stored_touched = (stored.join(touched, STORE_PARTITION, "left_semi")
-                            .unionByName(stored.where(F.col(STORE_PARTITION).isNull())))
-    merged = _with_features(merge_state(stored_touched.select(*new_state.columns), new_state), column_mapping)
+    stored_touched = touched_partials(read_table(spark, path, fmt), new_state)
+    merged = _with_features(merge_state(stored_touched, new_state), column_mapping)
     staging = fresh_path(spark, "feature-store-staging")
     write_table(merged, staging, fmt, "errorifexists")
     replace_partitions(read_table(spark, staging, fmt), path, [STORE_PARTITION], fmt)

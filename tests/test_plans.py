@@ -112,3 +112,18 @@ def test_ingest_by_create_date_prunes_old_ingests(spark):
     recent = spark.read.parquet(table).where(F.col("create_date") >= F.current_date())
     assert "PartitionFilters: [isnotnull(create_date" in plan_text(recent)
     assert recent.count() == spark.read.parquet(table).count()
+
+
+def test_merge_reads_only_touched_months(spark, folder):
+    from pyspark.sql import functions as F
+
+    from gustline.operators.aggregates import hourly_state
+    from gustline.plans.readings_queries import DEFAULT_CUT
+
+    readings = readings_table(spark, folder)
+    store = fresh_path(spark, "plan-store")
+    jobs.build_feature_store(readings.where(F.col("create_ts") < F.lit(DEFAULT_CUT)),
+                             mapping(spark, folder, COLUMN_KIND), store)
+    new_state = hourly_state(readings.where(F.col("create_ts") >= F.lit(DEFAULT_CUT)))
+    plan = plan_text(jobs.touched_partials(read_table(spark, store), new_state))
+    assert "dynamicpruningexpression(signal_month" in plan
