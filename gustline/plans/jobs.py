@@ -177,7 +177,9 @@ def run_hourly_features(spark: SparkSession, readings: DataFrame, column_mapping
 
     One scan of the readings feeds both tables through a checkpointed
     hourly aggregate.  Both tables are overwritten, so a rerun leaves the
-    same tables.
+    same tables.  A Parquet overwrite replaces the files, so DataFrames read
+    from an earlier run must be collected or stored before the rerun; a Delta
+    table keeps earlier versions readable.
     """
     state = stable(report_state(readings))
     write_table(daily_distinct_from_state(state), f"{out_dir}/daily_distinct_timestamps", fmt, "overwrite")
