@@ -215,9 +215,18 @@ def build_feature_store(readings: DataFrame, column_mapping: DataFrame, path: st
     write_table(_with_features(state, column_mapping), path, fmt, "errorifexists", partition_by=[STORE_PARTITION])
 
 
+def _state_columns() -> set[str]:
+    names = {"rows", STORE_PARTITION}
+    for s in SIGNALS:
+        names |= {f"sum_{s.column}", f"n_{s.column}"}
+    return names
+
+
 def read_feature_store(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """The feature columns of a feature store."""
-    return read_table(spark, path, fmt).select(*FEATURE_COLUMNS)
+    """The feature columns of a feature store, named as its mapping named them."""
+    stored = read_table(spark, path, fmt)
+    state = _state_columns()
+    return stored.select(*[f"`{c}`" for c in stored.columns if c not in state])
 
 
 def touched_partials(stored: DataFrame, new_state: DataFrame) -> DataFrame:
