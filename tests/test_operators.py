@@ -64,3 +64,14 @@ def test_assembler_skips_invalid_when_asked(spark):
     assert assembler(handle_invalid="skip").transform(df).count() == 1
     with pytest.raises(Exception):
         assembler().transform(df).collect()
+
+
+def test_measures_as_numbers_converts_text_tables(spark):
+    from gustline.operators import measures_as_numbers
+    from gustline.spec import MEASURE_COLUMNS
+
+    readings = spark.read.parquet(f"{tables_dir('sf0.01')}/wind_readings.parquet")
+    typed = measures_as_numbers(readings)
+    assert typed.columns == readings.columns
+    assert all(typed.schema[c].dataType.simpleString() == "double" for c in MEASURE_COLUMNS)
+    assert typed.count() == readings.count()
