@@ -67,5 +67,6 @@ def named_queries() -> dict[str, Query]:
         "stream_daily_distinct_approx": streams.stream_daily_distinct_approx,
         "stream_label_signals": streams.stream_label_signals,
         "stream_ingest_quality_counts": streams.stream_ingest_quality_counts,
+        "stream_hourly_features": streams.stream_hourly_features,
         "hourly_features_by_sender": ingest.hourly_features_by_sender,
     }

@@ -21,7 +21,8 @@ from gustline.plans.readings_queries import (
 )
 from gustline.sources.tables import read_table, table_path
 from gustline.sources.topic import message_text
-from gustline.spec import WIRE_KIND
+from gustline.plans.sql_parts import HOURLY_FEATURES
+from gustline.spec import COLUMN_KIND, WIRE_KIND
 from gustline.streaming.sinks import append_stream, run_to_end, snapshot_stream
 from gustline.streaming.sources import stream_table, subscribe
 from gustline.workspace import fresh_path
@@ -79,3 +80,12 @@ def stream_label_signals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per ingest date, rows lacking a readable date, time or measure, kept current as readings stream in."""
     return _snapshot(spark, agg.ingest_quality_counts(_readings_stream(spark, folder)), "ingest-quality")
+
+
+STREAM_HOURLY_FEATURES_SQL = HOURLY_FEATURES
+
+
+def stream_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly feature table, kept current as readings stream in, late ones included."""
+    features = jobs.hourly_features(_readings_stream(spark, folder), mapping(spark, folder, COLUMN_KIND))
+    return _snapshot(spark, features, "hourly-features")

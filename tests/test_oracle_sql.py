@@ -44,6 +44,7 @@ CASES = {
     "stream_copy_readings": (streams.stream_copy_readings, streams.STREAM_COPY_READINGS_SQL),
     "stream_hourly_averages": (streams.stream_hourly_averages, streams.STREAM_HOURLY_AVERAGES_SQL),
     "stream_label_signals": (streams.stream_label_signals, streams.STREAM_LABEL_SIGNALS_SQL),
+    "stream_hourly_features": (streams.stream_hourly_features, streams.STREAM_HOURLY_FEATURES_SQL),
     "signal_report": (stored.signal_report, stored.SIGNAL_REPORT_SQL),
     "hourly_features_refresh": (stored.hourly_features_refresh, stored.HOURLY_FEATURES_REFRESH_SQL),
     "readings_write_by_date": (stored.readings_write_by_date, stored.READINGS_WRITE_BY_DATE_SQL),
@@ -60,7 +61,7 @@ CASES = {
 
 # Queries whose column mapping, on the odd tables, gives one column two names:
 # there they must fail instead of returning rows.
-AMBIGUOUS_ON_ODD = {"rename_by_mapping", "topic_to_hourly_features", "hourly_band_counts", "hourly_features_refresh",
+AMBIGUOUS_ON_ODD = {"rename_by_mapping", "stream_hourly_features", "topic_to_hourly_features", "hourly_band_counts", "hourly_features_refresh",
                     "status_index", "hash_train_test_split", "assemble_features", "ridge_fit_coefficients", "score_holdout",
                     "holdout_rmse", "holdout_mae", "predict_all_hours", "power_model_day_predictions"}
 
