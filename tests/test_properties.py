@@ -101,3 +101,27 @@ def test_hash_split_matches_python(spark, keys):
     for day, hour, flag in df.select("signal_date", "hour", hash_split_flag()).collect():
         k = 0 if day is None or hour is None else (day - dt.date(1970, 1, 1)).days * 24 + hour
         assert flag == ((k * 2654435761) % 4294967296 % 100 < 80)
+
+
+WIRE = ["Date/Time", "LV ActivePower (kW)", "Wind Speed (m/s)", "Theoretical_Power_Curve (KWh)", "Wind Direction (°)"]
+field_names = st.sampled_from(WIRE + ["date/time", "Blade Pitch Angle (°)", "note"])
+field_values = st.one_of(st.none(), st.text(max_size=8), st.integers(-5, 5))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.dictionaries(field_names, field_values, max_size=6), min_size=1, max_size=20),
+       st.booleans())
+def test_decoding_matches_python_json(spark, objects, escape):
+    import json
+
+    from gustline.functions import decode
+
+    # Made-up payloads: objects with wire keys, near-miss keys and extra keys.
+    payloads = [json.dumps(o, ensure_ascii=escape).encode("utf-8") for o in objects]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value binary")
+    got = {r["i"]: r["d"] for r in df.select("i", decode("value").alias("d")).collect()}
+    for i, obj in enumerate(objects):
+        for name in WIRE:
+            value = obj.get(name)
+            expected = None if value is None else (value if isinstance(value, str) else str(value))
+            assert got[i][name] == expected, (obj, name)
