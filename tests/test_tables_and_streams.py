@@ -173,3 +173,26 @@ def test_topic_features_equal_features_of_ingested_table(spark, folder):
     ingested = ingest_queries.ingest_messages_to_readings(spark, folder)
     assert_same_rows(ingest_queries.topic_to_hourly_features(spark, folder),
                      jobs.hourly_features(ingested, mapping(spark, folder, COLUMN_KIND)))
+
+
+def test_streamed_aggregates_take_late_rows_across_batches(spark, folder):
+    from gustline.operators.aggregates import daily_distinct_approx, hourly_averages
+    from gustline.streaming.sinks import run_to_end, snapshot_stream
+    from gustline.streaming.sources import stream_table
+
+    readings = readings_table(spark, folder)
+    staged = fresh_path(spark, "test-late-files")
+    # Four files in ingest order, so later files carry late rows for hours seen before.
+    for quarter in range(4):
+        lo, hi = dt.datetime(2018, 1, 1) + dt.timedelta(days=91 * quarter), dt.datetime(2018, 1, 1) + \
+            dt.timedelta(days=91 * (quarter + 1) if quarter < 3 else 10_000)
+        readings.where((F.col("create_ts") >= F.lit(lo)) & (F.col("create_ts") < F.lit(hi))) \
+            .coalesce(1).write.mode("append").parquet(staged)
+    stream = stream_table(spark, staged, max_files_per_trigger=1)
+    hourly_path, ck = fresh_path(spark, "test-late-hourly"), fresh_path(spark, "test-late-hourly-checkpoint")
+    query = run_to_end(snapshot_stream(hourly_averages(stream), hourly_path, ck))
+    assert len(query.recentProgress) >= 4
+    assert_same_rows(spark.read.parquet(hourly_path), hourly_averages(readings))
+    approx_path, ck2 = fresh_path(spark, "test-late-approx"), fresh_path(spark, "test-late-approx-checkpoint")
+    run_to_end(snapshot_stream(daily_distinct_approx(stream), approx_path, ck2))
+    assert spark.read.parquet(approx_path).count() == readings.select("signal_date").distinct().count()
