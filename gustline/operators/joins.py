@@ -55,7 +55,11 @@ def label_signals(long: DataFrame, mapping: DataFrame, keys: Sequence[str] | Non
     if rows <= broadcast_max_rows and size <= broadcast_max_bytes:
         joined = long.join(F.broadcast(lookup), "sig_name", "left")
     else:
-        salted = long.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+        # Row positions spread even repeated rows over all salts; a stream has
+        # no stable positions, so there the salt comes from the row's content.
+        spread = (F.xxhash64(*[F.col(f"`{c}`") for c in long.columns]) if long.isStreaming
+                  else F.monotonically_increasing_id())
+        salted = long.withColumn("_salt", F.pmod(spread, F.lit(salts)))
         copies = lookup.withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>"))
         )

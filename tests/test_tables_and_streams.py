@@ -196,3 +196,19 @@ def test_streamed_aggregates_take_late_rows_across_batches(spark, folder):
     approx_path, ck2 = fresh_path(spark, "test-late-approx"), fresh_path(spark, "test-late-approx-checkpoint")
     run_to_end(snapshot_stream(daily_distinct_approx(stream), approx_path, ck2))
     assert spark.read.parquet(approx_path).count() == readings.select("signal_date").distinct().count()
+
+
+def test_streamed_salted_label_join_equals_batch(spark, folder):
+    from gustline.operators.joins import label_signals
+    from gustline.operators.projections import signals_long
+    from gustline.sources.tables import table_path
+    from gustline.streaming.sinks import append_stream, run_to_end
+    from gustline.streaming.sources import stream_table
+
+    wire = mapping(spark, folder, "wire")
+    stream = label_signals(signals_long(stream_table(spark, table_path(folder, "wind_readings"))), wire,
+                           broadcast_max_rows=0, salts=8)
+    table, checkpoint = fresh_path(spark, "test-salted"), fresh_path(spark, "test-salted-checkpoint")
+    run_to_end(append_stream(stream, table, checkpoint))
+    batch = label_signals(signals_long(readings_table(spark, folder)), wire)
+    assert rows(spark.read.parquet(table)) == rows(batch)
