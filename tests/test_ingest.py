@@ -52,3 +52,14 @@ def test_stop_mid_stream_then_resume(spark, topic):
     expected = readings_from_records(replay(spark, files)).drop(*CLOCK)
     assert stored.drop(*CLOCK).exceptAll(expected).count() == 0
     assert expected.exceptAll(stored.drop(*CLOCK)).count() == 0
+
+
+def test_kafka_topic_reaches_the_kafka_connector(spark):
+    from gustline.streaming.sources import subscribe
+
+    # Made-up broker address; no broker runs and the connector is not installed here.
+    topic = Topic.kafka("broker.invalid:9092", "turbine-telemetry")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        subscribe(spark, topic)
+    with pytest.raises(Exception, match="(?i)kafka"):
+        replay(spark, topic).collect()
