@@ -75,3 +75,14 @@ def test_measures_as_numbers_converts_text_tables(spark):
     assert typed.columns == readings.columns
     assert all(typed.schema[c].dataType.simpleString() == "double" for c in MEASURE_COLUMNS)
     assert typed.count() == readings.count()
+
+
+def test_delta_tables_go_through_the_delta_source(spark):
+    from gustline.sources.tables import read_table, write_table
+    from gustline.workspace import fresh_path
+
+    path = fresh_path(spark, "test-delta")
+    with pytest.raises(Exception, match="(?i)delta"):
+        write_table(spark.range(3), path, fmt="delta")
+    with pytest.raises(Exception, match="(?i)delta"):
+        read_table(spark, path, fmt="delta").collect()
