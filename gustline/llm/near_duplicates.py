@@ -13,10 +13,10 @@ a probability equal to their similarity.  Points later than all components
 are never drawn, so most shingles need only one.
 
 Texts that agree on a band of components are candidates.  Exact copies are
-merged first.  In each band bucket one text, another one for every band, is
-compared with all others, which joins large groups in linear work.  Members
-of a bucket that are still apart afterwards are then compared with each
-other, so no link is lost to the short cut.
+merged first.  In each band bucket a few texts are compared with all others,
+in rounds with new ones each time, which joins large groups in linear work.
+Texts of a bucket that are still apart afterwards go through an exact
+similarity join, so no link is lost to the short cut.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.components import connected_components
@@ -41,6 +41,10 @@ BANDS = 20
 BAND_ROWS = 5
 COMPONENTS = BANDS * BAND_ROWS
 
+# Texts of a bucket that all others are compared with in a round, and rounds.
+PIVOTS = 3
+ROUNDS = 2
+
 # Shingles whose processes run together; bounds a worker's memory.
 BLOCK_SHINGLES = 400_000
 
@@ -134,10 +138,8 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "own": [counted(shingles(d)).view(np.int64) for d in batch["data"]]})
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs``, columns ``a`` and ``b``, whose texts are similar enough."""
-    involved = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    sets = stable(texts.join(involved, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id bigint, own array<bigint>"))
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs``, columns ``a`` and ``b``, whose shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("own").alias("one"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("own").alias("two"))
     shared = F.size(F.array_intersect("one", "two"))
@@ -145,6 +147,72 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         shared >= SIMILARITY * (F.size("one") + F.size("two") - shared)).select("a", "b")
 
 
+def _pair(one: str, two: str) -> list[Column]:
+    return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
+
+
+def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with each ``component`` replaced by the one it was merged into."""
+    new = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return rows.join(new, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+
+
+def prefix_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of texts from different groups that can still be similar enough.
+
+    ``members`` has ``doc`` and ``component``.  With shingles in one order,
+    rarest first, two similar texts must share one of their first shingles:
+    those left after the share that both have to hold.  A text's own shingles
+    come first there, so large groups of near copies give few pairs.
+    """
+    own = members.join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+    size = F.size("own").alias("size")
+    spread = own.select("doc", "component", size, F.explode("own").alias("shingle"))
+    common = spread.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ordered = spread.join(common, "shingle").groupBy("doc", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ordered"))
+    needed = F.ceil(F.col("size") * SIMILARITY - 1e-9).cast("int")
+    first = F.explode(F.slice("ordered", F.lit(1), F.col("size") - needed + 1)).alias("first")
+    heads = ordered.select("doc", "component", "size", first).where("first.texts > 1").select(
+        "doc", "component", "size", F.col("first.shingle").alias("shingle"))
+    one, two = heads.alias("one"), heads.alias("two")
+    return one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.component") < F.col("two.component"))
+                    & (F.least("one.size", "two.size") >= SIMILARITY * F.greatest("one.size", "two.size"))
+                    ).select(*_pair("one.doc", "two.doc")).distinct()
+
+
+def joined_texts(places: DataFrame, sets: DataFrame) -> DataFrame:
+    """``doc`` and ``component`` of every text that shares a bucket.
+
+    ``places`` has one row per text and bucket, ``doc`` and ``band``.  Each
+    round compares the texts of a bucket with a few pivots from other groups
+    of it, and merges groups that turn out to be linked.  Texts that are still
+    apart in a bucket after ``ROUNDS`` are compared by ``prefix_pairs``.
+    """
+    groups = places.select("doc", F.col("doc").alias("component")).distinct()
+    places, tried = places.withColumn("component", F.col("doc")), None
+    for turn in range(ROUNDS + 1):
+        chosen = [F.min_by(F.struct("doc", "component"), F.xxhash64("doc", "band", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)]
+        buckets = places.groupBy("band").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.array(*chosen).alias("pivots")
+        ).where("low != high").select("band", "pivots")
+        places = stable(places.join(buckets, "band"))
+        if turn < ROUNDS:
+            pairs = places.select("doc", "component", F.explode("pivots").alias("pivot")).where(
+                "component != pivot.component").select(*_pair("doc", "pivot.doc")).distinct()
+        else:
+            pairs = prefix_pairs(places.select("doc", "component").distinct(), sets)
+        pairs = stable(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.unionAll(pairs)
+        links = stable(similar_pairs(pairs, sets))
+        ends = links.join(groups.select(F.col("doc").alias("a"), F.col("component").alias("one")), "a").join(
+            groups.select(F.col("doc").alias("b"), F.col("component").alias("two")), "b")
+        merged = stable(connected_components(ends.select(F.col("one").alias("a"), F.col("two").alias("b"))))
+        groups = stable(_regrouped(groups, merged))
+        places = _regrouped(places.drop("pivots"), merged)
+    return groups
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row of ``docs``, which has ``doc_id`` and ``text``.
 
@@ -153,34 +221,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", utf8("text").alias("data"))
     signed = stable(texts.mapInPandas(_sign, "doc_id bigint, copy binary, bands array<bigint>"))
-    originals = signed.groupBy("copy").agg(F.min("doc_id").alias("original"), F.any_value("bands").alias("bands"))
-    originals = stable(originals)
+    originals = stable(signed.groupBy("copy").agg(F.min("doc_id").alias("original"), F.any_value("bands").alias("bands")))
     places = originals.select(F.col("original").alias("doc"), F.explode("bands").alias("band"))
-    # The bucket's pivot is the text with the smallest hash of itself and the band.
-    buckets = places.groupBy("band").agg(
-        F.min_by("doc", F.xxhash64("doc", "band")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    near_pivots = places.join(buckets, "band").where("doc != pivot").select(
-        F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
-    tried = stable(near_pivots)
-    links = stable(similar_pairs(tried, texts))
-    groups = stable(connected_components(links))
-
-    # What the pivots left apart: members of one bucket in different groups.
-    grouped = places.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "doc", "band", F.coalesce("component", "doc").alias("component"))
-    apart = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    mixed_buckets = stable(grouped.join(apart.select("band"), "band", "left_semi"))
-    one, two = mixed_buckets.alias("one"), mixed_buckets.alias("two")
-    rest = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.component") < F.col("two.component"))).select(
-        F.least("one.doc", "two.doc").alias("a"), F.greatest("one.doc", "two.doc").alias("b")).distinct()
-    untried = stable(rest.join(tried, ["a", "b"], "left_anti"))
-    more = stable(similar_pairs(untried, texts))
-    if not more.isEmpty():
-        groups = stable(connected_components(links.unionAll(more)))
-
-    named = signed.join(originals.select("copy", "original"), "copy").join(
-        groups.withColumnRenamed("node", "original"), "original", "left").select(
-        "doc_id", F.coalesce("component", "original").alias("class_id"))
+    shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    places = stable(places.join(shared, "band", "left_semi").select("doc", "band"))
+    involved = places.select(F.col("doc").alias("doc_id")).distinct()
+    sets = stable(texts.join(involved, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id bigint, own array<bigint>"))
+    groups = joined_texts(places, sets).withColumnRenamed("doc", "original")
+    named = signed.select("doc_id", "copy").join(originals.select("copy", "original"), "copy").join(
+        groups, "original", "left").select("doc_id", F.coalesce("component", "original").alias("class_id"))
     return docs.select("doc_id").join(named, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
