@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from gustline.spec import MESSAGE_SCHEMA
 
@@ -31,7 +31,13 @@ def decode(value: Column | str, schema: StructType = MESSAGE_SCHEMA) -> Column:
     a number, object or array gives its JSON text, and anything that is not
     one JSON object gives a struct of NULLs (NULL for an empty or NULL value).
     """
-    return F.from_json(payload_text(value), schema)
+    text = payload_text(value)
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Read as a list, text after the object makes the payload malformed or gives a second item.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), options)
+    nothing = F.from_json(F.lit("{}"), schema)
+    single = text.rlike(r"^\s*\{") & (F.size(items) == 1)
+    return F.when(F.trim(text) != "", F.when(single, F.coalesce(items[0], nothing)).otherwise(nothing))
 
 
 def decode_messages(df: DataFrame, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:

@@ -9,7 +9,7 @@ from gustline.operators.aggregates import (
     hourly_state,
     hours_changed_since,
     ingest_quality_counts,
-    merge_state,
+    ingested_since,
     reading_band_counts,
     report_state,
     state_means,
@@ -41,7 +41,7 @@ __all__ = [
     "ingest_quality_counts",
     "label_signals",
     "measures_as_numbers",
-    "merge_state",
+    "ingested_since",
     "reading_band_counts",
     "readings_from_logger_rows",
     "readings_from_records",

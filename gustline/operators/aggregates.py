@@ -109,18 +109,6 @@ def daily_distinct_from_state(state: DataFrame) -> DataFrame:
     return state.groupBy("signal_date").agg(F.sum("distinct_ts").cast("bigint").alias("distinct_signal_ts_count"))
 
 
-def merge_state(*states: DataFrame) -> DataFrame:
-    """Add up hourly partials by key; NULL keys match NULL keys."""
-    union = states[0]
-    for other in states[1:]:
-        union = union.unionByName(other)
-    aggs = [F.sum("rows").alias("rows")]
-    for s in SIGNALS:
-        aggs += [F.sum(f"sum_{s.column}").alias(f"sum_{s.column}"),
-                 F.sum(f"n_{s.column}").alias(f"n_{s.column}")]
-    return union.groupBy(*HOURLY_KEYS).agg(*aggs)
-
-
 def state_means(state: DataFrame, names: Sequence[str] | None = None, keep_state: bool = False) -> DataFrame:
     """Hourly means from partials; NULL where a measure had no number.
 
@@ -147,16 +135,22 @@ def reading_band_counts(readings: DataFrame) -> DataFrame:
     )
 
 
+def ingested_since(readings: DataFrame, cut: dt.datetime) -> DataFrame:
+    """Readings ingested at or after ``cut``, a UTC time unless it names a zone.
+
+    The condition on the ingest date lets tables stored by it skip older folders.
+    """
+    cut = cut.replace(tzinfo=dt.timezone.utc) if cut.tzinfo is None else cut.astimezone(dt.timezone.utc)
+    return readings.where((F.col("create_date") >= F.lit(cut.date())) & (F.col("create_ts") >= F.lit(cut)))
+
+
 def hours_changed_since(readings: DataFrame, cut: dt.datetime) -> DataFrame:
     """Hourly groups with readings ingested at or after ``cut``.
 
     ``new_readings`` counts them; ``first_create_ts`` and ``last_create_ts``
-    bound their ingest times.  The cut is a plain filter on ``create_ts`` and
-    reaches the Parquet scan.
+    bound their ingest times.
     """
-    if cut.tzinfo is None:
-        cut = cut.replace(tzinfo=dt.timezone.utc)
-    recent = readings.where(F.col("create_ts") >= F.lit(cut))
+    recent = ingested_since(readings, cut)
     return recent.groupBy("signal_date", hour_key(recent)).agg(
         F.count(F.lit(1)).alias("new_readings"),
         F.min("create_ts").alias("first_create_ts"),

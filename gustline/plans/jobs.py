@@ -10,18 +10,19 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gustline.functions.messages import encode_messages
 from gustline.ml.power_model import REG_PARAM, PowerModel, evaluate, predict_day, train
+from gustline.functions.timeparse import hour_of_day
 from gustline.operators.aggregates import (
     daily_distinct_from_state,
     hourly_averages,
     hourly_state,
-    merge_state,
+    ingested_since,
     report_state,
     state_means,
 )
@@ -146,12 +147,12 @@ def run_signal_report(spark: SparkSession, readings: DataFrame, wire_mapping: Da
     Both reports come from one aggregation of the readings, checkpointed
     once (one row per hour); the labelled rows take a second scan.  The two
     reports replace their tables on every run; the labelled table is written
-    once and the job fails if it already exists.
+    first, and the job fails before it replaces a report if that table exists.
     """
     state = stable(report_state(readings))
+    write_table(labelled_signals(readings, wire_mapping), f"{out_dir}/labelled_signals", fmt, "errorifexists")
     write_table(daily_distinct_from_state(state), f"{out_dir}/daily_distinct_timestamps", fmt, "overwrite")
     write_table(state_means(state), f"{out_dir}/hourly_signal_averages", fmt, "overwrite")
-    write_table(labelled_signals(readings, wire_mapping), f"{out_dir}/labelled_signals", fmt, "errorifexists")
     return SignalReport(
         read_table(spark, f"{out_dir}/daily_distinct_timestamps", fmt),
         read_table(spark, f"{out_dir}/hourly_signal_averages", fmt),
@@ -241,24 +242,30 @@ def touched_partials(stored: DataFrame, new_state: DataFrame) -> DataFrame:
     return kept.select(*new_state.columns)
 
 
+def _in_touched_hour(hour: Column) -> Column:
+    """Whether a row lies in a touched hour; NULL keys match."""
+    return F.col("signal_date").eqNullSafe(F.col("touched_date")) & hour.eqNullSafe(F.col("touched_hour"))
+
+
 def upsert_hourly_features(spark: SparkSession, readings: DataFrame, column_mapping: DataFrame,
                            path: str, since: dt.datetime, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Merge readings ingested at or after ``since`` into the feature store at ``path``.
+    """Refresh the hours of the feature store at ``path`` that got readings since ``since``.
 
-    Only the new readings are read and aggregated.  Their hourly partials are
-    added to the stored partials of the same ``(signal_date, hour)`` (NULL
-    keys match NULL keys), which recomputes those hours over old and new rows
-    alike; new hours are inserted.  Only the month folders that received new
+    Every ``(signal_date, hour)`` with a reading ingested at or after the cut
+    is computed again from all its readings, old and new, and replaces the
+    stored row (NULL keys match NULL keys).  Repeating a merge, or merging from
+    an earlier cut, therefore changes nothing.  Only the month folders that received new
     readings, and the small folder of undated readings (at most one row per
     hour), are rewritten; all other folders keep their files.  The merged rows are staged in the shared
     folder first, so no folder is read while it is replaced.
     """
-    if since.tzinfo is None:
-        since = since.replace(tzinfo=dt.timezone.utc)
-    fresh = readings.where(F.col("create_ts") >= F.lit(since))
-    new_state = hourly_state(fresh)
-    stored_touched = touched_partials(read_table(spark, path, fmt), new_state)
-    merged = _with_features(merge_state(stored_touched, new_state), column_mapping)
+    fresh = ingested_since(readings, since)
+    hours = stable(fresh.select(
+        F.col("signal_date").alias("touched_date"), hour_of_day("signal_ts").alias("touched_hour")).distinct())
+    new_state = stable(hourly_state(readings.join(hours, _in_touched_hour(hour_of_day("signal_ts")), "left_semi")))
+    stored = touched_partials(read_table(spark, path, fmt), new_state)
+    kept = stored.join(hours, _in_touched_hour(F.col("hour")), "left_anti")
+    merged = _with_features(kept.unionByName(new_state), column_mapping)
     staging = fresh_path(spark, "feature-store-staging")
     write_table(merged, staging, fmt, "errorifexists")
     replace_partitions(read_table(spark, staging, fmt), path, [STORE_PARTITION], fmt)

@@ -12,7 +12,7 @@ def number(text: str) -> str:
     """SQL for the number of a measure text, NULL when it is not a number."""
     return (
         f"CASE WHEN regexp_full_match({text}, "
-        r"'^ *([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity) *$') "
+        r"'^ *([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity) *$') "
         f"THEN TRY_CAST(trim({text}) AS DOUBLE) END"
     )
 

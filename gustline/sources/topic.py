@@ -4,8 +4,8 @@ Both kinds hold records with the columns Spark's Kafka source returns
 (``key, value, topic, partition, offset, timestamp, timestampType``), so a
 job reads either one the same way.  Kafka assigns partitions and offsets
 itself; a file topic numbers the records of each publish by the writing task
-(``partition``) and a per-publish position (``offset``), so ``(partition,
-offset)`` names a record within one publish.
+(``partition``) and a position above all earlier ones (``offset``), so
+``(partition, offset)`` names one record.
 """
 
 from __future__ import annotations
@@ -49,6 +49,15 @@ class Topic:
         return self.fmt == "kafka"
 
 
+def next_offset(spark: SparkSession, topic: Topic) -> int:
+    """An offset above all that the file topic ``topic`` holds; 0 for a new one."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(topic.path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    last = replay(spark, topic).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish(messages: DataFrame, topic: Topic) -> None:
     """Append one record per row of ``messages`` to ``topic``.
 
@@ -64,12 +73,13 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             writer = writer.option(k, v)
         writer.option("topic", topic.name).save()
         return
+    first = next_offset(messages.sparkSession, topic)
     records = messages.select(
         key.alias("key"),
         value.alias("value"),
         F.lit(topic.name).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

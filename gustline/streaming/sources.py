@@ -12,6 +12,10 @@ from gustline.spec import TOPIC_SCHEMA
 # a first run over a large backlog from becoming one huge job, and bounds the
 # work a failed batch repeats.
 FILES_PER_TRIGGER = 1000
+OFFSETS_PER_TRIGGER = 10_000_000
+
+# Spark forgets, and then skips, files older than this next to the newest one.
+OLDEST_FILE = "36500d"
 
 
 def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -30,9 +34,12 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                  max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """Stream the files of a folder (or one file) as they appear, oldest first."""
+    """Stream the files of a folder (or one file) as they appear, oldest first.
+
+    No file is too old to be read: restored and late copies count as new.
+    """
     folder, name = _split_file(spark, path)
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", OLDEST_FILE)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
@@ -40,22 +47,22 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return reader.load(folder)
 
 
+def kafka_options(topic: Topic, starting: str = "earliest", max_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of a Kafka stream of ``topic``, its micro-batches bounded."""
+    return {**topic.options, "subscribe": topic.name, "startingOffsets": starting,
+            "maxOffsetsPerTrigger": str(max_per_trigger or OFFSETS_PER_TRIGGER)}
+
+
 def subscribe(spark: SparkSession, topic: Topic, starting: str = "earliest",
               max_per_trigger: int | None = None) -> DataFrame:
     """Read ``topic`` without end, from its earliest record on first start.
 
     Later starts resume from the query's checkpoint.  ``max_per_trigger``
-    bounds a micro-batch: offsets for Kafka (unbounded when not given), files
+    bounds a micro-batch: offsets for Kafka (``OFFSETS_PER_TRIGGER`` when not given), files
     for a file topic (``FILES_PER_TRIGGER`` when not given).
     """
     if topic.is_kafka:
-        reader = spark.readStream.format("kafka")
-        for k, v in topic.options.items():
-            reader = reader.option(k, v)
-        reader = reader.option("subscribe", topic.name).option("startingOffsets", starting)
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return reader.load()
+        return spark.readStream.format("kafka").options(**kafka_options(topic, starting, max_per_trigger)).load()
     return stream_files(spark, topic.path, TOPIC_SCHEMA, topic.fmt, max_per_trigger or FILES_PER_TRIGGER)
 
 

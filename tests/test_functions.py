@@ -71,7 +71,7 @@ def test_time_fields_ignore_session_zone(spark):
 MEASURES = [
     ("1.5", 1.5), ("  12.5 ", 12.5), (" 2 ", 2.0), ("1e3", 1000.0), ("1.2345E+03", 1234.5),
     ("-3.25", -3.25), ("+4", 4.0), (".5", 0.5), ("0.000000000001", 1e-12),
-    ("NaN", math.nan), ("Infinity", math.inf), ("-Infinity", -math.inf),
+    ("NaN", math.nan), ("+Infinity", None), ("Infinity", math.inf), ("-Infinity", -math.inf),
     ("n/a", None), ("12,5", None), ("-", None), ("", None), ("   ", None), (None, None),
     ("1d", None), ("0x10", None), ("nan", None), ("1.2.3", None), ("12 5", None),
     ("Error: sensor offline " * 20, None),

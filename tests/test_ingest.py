@@ -11,6 +11,7 @@ from gustline.operators.projections import readings_from_records
 from gustline.plans import jobs
 from gustline.plans.ingest_queries import telemetry_topic
 from gustline.sources.topic import Topic, replay
+from gustline.streaming.sources import kafka_options
 from gustline.streaming.sinks import run_to_end
 from gustline.workspace import fresh_path
 from tests.conftest import tables_dir
@@ -54,12 +55,11 @@ def test_stop_mid_stream_then_resume(spark, topic):
     assert expected.exceptAll(stored.drop(*CLOCK)).count() == 0
 
 
-def test_kafka_topic_reaches_the_kafka_connector(spark):
-    from gustline.streaming.sources import subscribe
-
-    # Made-up broker address; no broker runs and the connector is not installed here.
+def test_kafka_streams_are_bounded_and_start_at_the_first_record():
+    # Made-up broker address; only the options are looked at.
     topic = Topic.kafka("broker.invalid:9092", "turbine-telemetry")
-    with pytest.raises(Exception, match="(?i)kafka"):
-        subscribe(spark, topic)
-    with pytest.raises(Exception, match="(?i)kafka"):
-        replay(spark, topic).collect()
+    assert kafka_options(topic) == {
+        "kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "turbine-telemetry",
+        "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000000",
+    }
+    assert kafka_options(topic, "latest", 5)["maxOffsetsPerTrigger"] == "5"

@@ -81,6 +81,12 @@ def test_delta_tables_go_through_the_delta_source(spark):
     from gustline.sources.tables import read_table, write_table
     from gustline.workspace import fresh_path
 
+    try:
+        spark._jvm.java.lang.Class.forName("io.delta.sql.DeltaSparkSessionExtension")
+    except Exception:
+        pass
+    else:
+        pytest.skip("the Delta connector is installed")
     path = fresh_path(spark, "test-delta")
     with pytest.raises(Exception, match="(?i)delta"):
         write_table(spark.range(3), path, fmt="delta")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from gustline.functions import as_measure, signal_date, signal_ts
 from gustline.ml.power_model import hash_split_flag
 
-NUMBER = re.compile(r"^ *([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity) *$")
+NUMBER = re.compile(r"^ *([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity) *$")
 
 
 def python_number(text):
