@@ -17,8 +17,9 @@ from gustline.workspace import fresh_path
 
 def clean(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the lines that fail the quality rules, and documents with too little left."""
-    kept = quality.judge(docs).where("quality.kept")
-    text = F.col("quality.cleaned")
+    verdict = "_".join(["verdict", *docs.columns])  # no column of the documents has this name
+    judged = quality.judge(docs, into=verdict)
+    kept, text = judged.where(F.col(verdict)["kept"]), F.col(verdict)["cleaned"]
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
     return kept.withColumns(changed).select(docs.columns)
 

@@ -88,11 +88,12 @@ def bad_line(line: Column) -> Column:
     )
 
 
-def judge(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add a struct ``quality`` with the measures, the cleaned text and the verdict.
+def judge(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
+    """Add a struct ``into`` with the measures, the cleaned text and the verdict.
 
     Null texts count as empty: no words, and so rejected.  ``cleaned`` holds
-    the lines that passed, in order.  Whole texts are searched for marks and
+    the lines that passed, in order.  A column already named ``into`` is
+    replaced.  Whole texts are searched for marks and
     phrases first, so lines are only looked at where one can fail.
     """
     texts = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("whole"))
@@ -119,13 +120,14 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         F.array_join(F.filter("lines", lambda line: ~bad_line(line)), "\n"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = measured.select(
-        "row", F.struct(*measures, cleaned.alias("cleaned"), failed.alias("base_failed"), (~failed & ~lost).alias("kept")).alias("quality")
+        "row", F.struct(*measures, cleaned.alias("cleaned"), failed.alias("base_failed"), (~failed & ~lost).alias("kept")).alias("verdict")
     )
     # Observed counts also stop a later filter on the verdict from being moved
     # below the steps above, where it would repeat them for every word.
     name = f"quality-{uuid.uuid4().hex}"
-    observed = judged.observe(name, F.count("*").alias("texts"), F.count_if("quality.kept").alias("kept"))
-    return observed.select("row.*", "quality")
+    observed = judged.observe(name, F.count("*").alias("texts"), F.count_if("verdict.kept").alias("kept"))
+    own = [F.col("row")[name].alias(name) for name in docs.columns if name != into]
+    return observed.select(*own, F.col("verdict").alias(into))
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:

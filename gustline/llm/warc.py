@@ -97,9 +97,10 @@ def write_warc(captures: DataFrame, path: str) -> None:
     """Write captures as WARC files into the new folder ``path``.
 
     Spark's text writer puts each record on a "line" that ends as WARC records
-    do, so the files, named ``part-*.txt``, are plain WARC.
+    do, so the files, named ``part-*.txt.gz``, are gzipped WARC.
     """
-    to_records(captures).write.option("lineSep", _RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    to_records(captures).write.options(
+        lineSep=_RECORD_END, maxRecordsPerFile=RECORDS_PER_FILE, compression="gzip").text(path)
 
 
 def _headers(head: bytes) -> dict[str, str]:
