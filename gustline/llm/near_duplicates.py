@@ -13,10 +13,10 @@ a probability equal to their similarity.  Points later than all components
 are never drawn, so most shingles need only one.
 
 Texts that agree on a band of components are candidates.  Exact copies are
-merged first.  In each band bucket a few texts are compared with all others,
-in rounds with new ones each time, which joins large groups in linear work.
-Texts of a bucket that are still apart afterwards go through an exact
-similarity join, so no link is lost to the short cut.
+merged first.  In each band bucket the most central text is compared with all
+others, which joins large groups in linear work.  Texts of a bucket that are
+still apart afterwards go through an exact similarity join, so no link is lost
+to the short cut.
 """
 
 from __future__ import annotations
@@ -41,10 +41,6 @@ BANDS = 20
 BAND_ROWS = 5
 COMPONENTS = BANDS * BAND_ROWS
 
-# Texts of a bucket that all others are compared with in a round, and rounds.
-PIVOTS = 3
-ROUNDS = 2
-
 # Shingles whose processes run together; bounds a worker's memory.
 BLOCK_SHINGLES = 400_000
 
@@ -151,19 +147,13 @@ def _pair(one: str, two: str) -> list[Column]:
     return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
 
 
-def _regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """``rows`` with each ``component`` replaced by the one it was merged into."""
-    new = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
-    return rows.join(new, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
-
-
 def prefix_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of texts from different groups that can still be similar enough.
 
     ``members`` has ``doc`` and ``component``.  With shingles in one order,
-    rarest first, two similar texts must share one of their first shingles:
-    those left after the share that both have to hold.  A text's own shingles
-    come first there, so large groups of near copies give few pairs.
+    rarest first, two texts share at most the shingles that follow their first
+    common one.  Both need enough of these, so only a text's first shingles can
+    be the common one, and a text with many shingles of its own drops out.
     """
     own = members.join(sets.withColumnRenamed("doc_id", "doc"), "doc")
     size = F.size("own").alias("size")
@@ -172,45 +162,41 @@ def prefix_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     ordered = spread.join(common, "shingle").groupBy("doc", "component", "size").agg(
         F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ordered"))
     needed = F.ceil(F.col("size") * SIMILARITY - 1e-9).cast("int")
-    first = F.explode(F.slice("ordered", F.lit(1), F.col("size") - needed + 1)).alias("first")
+    first = F.posexplode(F.slice("ordered", F.lit(1), F.col("size") - needed + 1)).alias("place", "first")
     heads = ordered.select("doc", "component", "size", first).where("first.texts > 1").select(
-        "doc", "component", "size", F.col("first.shingle").alias("shingle"))
+        "doc", "component", "size", F.col("first.shingle").alias("shingle"), (F.col("size") - F.col("place")).alias("left"))
     one, two = heads.alias("one"), heads.alias("two")
+    enough = (F.col("one.size") + F.col("two.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
     return one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.component") < F.col("two.component"))
-                    & (F.least("one.size", "two.size") >= SIMILARITY * F.greatest("one.size", "two.size"))
-                    ).select(*_pair("one.doc", "two.doc")).distinct()
+                    & (F.least("one.left", "two.left") >= enough)).select(*_pair("one.doc", "two.doc")).distinct()
+
+
+def _merged(groups: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``groups``, ``doc`` and ``component``, after joining those linked by similar ``pairs``."""
+    links = stable(similar_pairs(stable(pairs), sets))
+    ends = links.join(groups.select(F.col("doc").alias("a"), F.col("component").alias("one")), "a").join(
+        groups.select(F.col("doc").alias("b"), F.col("component").alias("two")), "b")
+    merged = connected_components(ends.select(F.col("one").alias("a"), F.col("two").alias("b"))).select(
+        F.col("node").alias("component"), F.col("component").alias("into"))
+    return stable(groups.join(merged, "component", "left").select("doc", F.coalesce("into", "component").alias("component")))
 
 
 def joined_texts(places: DataFrame, sets: DataFrame) -> DataFrame:
     """``doc`` and ``component`` of every text that shares a bucket.
 
-    ``places`` has one row per text and bucket, ``doc`` and ``band``.  Each
-    round compares the texts of a bucket with a few pivots from other groups
-    of it, and merges groups that turn out to be linked.  Texts that are still
-    apart in a bucket after ``ROUNDS`` are compared by ``prefix_pairs``.
+    ``places`` has one row per text and bucket: ``doc``, ``band`` and ``near``,
+    the number of texts met in all buckets of the text.  All texts of a bucket
+    are first compared with the one that meets most others, such as the
+    original of many edited copies.  Texts of a bucket that are still apart
+    afterwards are compared by ``prefix_pairs``.
     """
-    groups = places.select("doc", F.col("doc").alias("component")).distinct()
-    places, tried = places.withColumn("component", F.col("doc")), None
-    for turn in range(ROUNDS + 1):
-        chosen = [F.min_by(F.struct("doc", "component"), F.xxhash64("doc", "band", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)]
-        buckets = places.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.array(*chosen).alias("pivots")
-        ).where("low != high").select("band", "pivots")
-        places = stable(places.join(buckets, "band"))
-        if turn < ROUNDS:
-            pairs = places.select("doc", "component", F.explode("pivots").alias("pivot")).where(
-                "component != pivot.component").select(*_pair("doc", "pivot.doc")).distinct()
-        else:
-            pairs = prefix_pairs(places.select("doc", "component").distinct(), sets)
-        pairs = stable(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        tried = pairs if tried is None else tried.unionAll(pairs)
-        links = stable(similar_pairs(pairs, sets))
-        ends = links.join(groups.select(F.col("doc").alias("a"), F.col("component").alias("one")), "a").join(
-            groups.select(F.col("doc").alias("b"), F.col("component").alias("two")), "b")
-        merged = stable(connected_components(ends.select(F.col("one").alias("a"), F.col("two").alias("b"))))
-        groups = stable(_regrouped(groups, merged))
-        places = _regrouped(places.drop("pivots"), merged)
-    return groups
+    pivots = places.groupBy("band").agg(F.max_by("doc", F.struct("near", "doc")).alias("pivot"))
+    pairs = places.join(pivots, "band").where("doc != pivot").select(*_pair("doc", "pivot")).distinct()
+    groups = _merged(places.select("doc", F.col("doc").alias("component")).distinct(), pairs, sets)
+    grouped = places.join(groups, "doc")
+    apart = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = stable(grouped.join(apart, "band", "left_semi").select("doc", "component").distinct())
+    return _merged(groups, prefix_pairs(members, sets), sets)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -223,8 +209,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = stable(texts.mapInPandas(_sign, "doc_id bigint, copy binary, bands array<bigint>"))
     originals = stable(signed.groupBy("copy").agg(F.min("doc_id").alias("original"), F.any_value("bands").alias("bands")))
     places = originals.select(F.col("original").alias("doc"), F.explode("bands").alias("band"))
-    shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    places = stable(places.join(shared, "band", "left_semi").select("doc", "band"))
+    shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    places = places.join(shared, "band").select("doc", "band", "n")
+    places = stable(places.join(places.groupBy("doc").agg(F.sum("n").alias("near")), "doc").drop("n"))
     involved = places.select(F.col("doc").alias("doc_id")).distinct()
     sets = stable(texts.join(involved, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id bigint, own array<bigint>"))
     groups = joined_texts(places, sets).withColumnRenamed("doc", "original")
