@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.plans import fleet_queries as fleet
 from gustline.plans import ingest_queries as ingest
 from gustline.plans import job_queries as stored
 from gustline.plans import model_queries as model
@@ -69,4 +70,11 @@ def named_queries() -> dict[str, Query]:
         "stream_ingest_quality_counts": streams.stream_ingest_quality_counts,
         "stream_hourly_features": streams.stream_hourly_features,
         "hourly_features_by_sender": ingest.hourly_features_by_sender,
+        "turbine_hourly_features": fleet.turbine_hourly_features,
+        "latest_turbine_readings": fleet.latest_turbine_readings,
+        "turbine_daily_energy": fleet.turbine_daily_energy,
+        "turbine_outages": fleet.turbine_outages,
+        "turbine_power_curve": fleet.turbine_power_curve,
+        "next_hour_power_forecast": fleet.next_hour_power_forecast,
+        "stream_turbine_status": fleet.stream_turbine_status,
     }

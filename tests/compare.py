@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-VIEWS = ("wind_readings", "wind_messages", "scada_export", "signal_names")
+VIEWS = ("wind_readings", "turbine_readings", "wind_messages", "scada_export", "signal_names")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
