@@ -76,7 +76,7 @@ def train(docs: DataFrame, folder: str | None = None, rows: int = TRAINING_ROWS)
     """
     pieces = read_pieces(folder)
     sample = bounded_sample(docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text"), "doc_id", rows)
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(Lattice(pieces))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -85,7 +85,7 @@ def train(docs: DataFrame, folder: str | None = None, rows: int = TRAINING_ROWS)
                 yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())})
 
     def count_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice, scores = Lattice(shared.value), rank_scores(len(shared.value))[:, None]
+        lattice, scores = shared.value, rank_scores(shared.value.n_pieces)[:, None]
         for batch in batches:
             for lang, own in batch.groupby("lang"):
                 uses = lattice.expected_counts(list(own["word"]), own[["n"]].to_numpy(float), scores)[:, 0]

@@ -14,28 +14,25 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-LONGEST_PIECE = 8
 
 # Words handled at once; bounds the memory of one lattice block.
 BLOCK_BYTES = 400_000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
 
 def read_pieces(folder: str | None = None, file: str = VOCABULARY_FILE) -> list[bytes]:
     """Distinct lower-case pieces of a rank file, most frequent first.
 
-    Leading spaces are dropped, pieces of more than ``LONGEST_PIECE`` bytes
-    are left out, and all 256 single bytes are present.
+    Spaces around a piece are dropped, and all 256 single bytes are present.
     """
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
     with open(path, "rb") as source:
         ranked = [base64.b64decode(line.split()[0]).strip().lower() for line in source if line.strip()]
-    pieces = dict.fromkeys(p for p in ranked if 0 < len(p) <= LONGEST_PIECE)
+    pieces = dict.fromkeys(p for p in ranked if p)
     return list(pieces | dict.fromkeys(bytes([b]) for b in range(256)))
 
 
@@ -53,47 +50,57 @@ def log_add(terms: np.ndarray) -> np.ndarray:
         return np.log(np.exp(terms - top).sum(axis=0)) + top
 
 
-class Lattice:
-    """Finds a vocabulary's pieces in words."""
+class Edges(NamedTuple):
+    """The places of all pieces of one length, in order of their starts."""
 
-    def __init__(self, pieces: list[bytes]):
-        self.n_pieces = len(pieces)
-        hashes = np.zeros(len(pieces), np.uint64)
-        for length in {len(p) for p in pieces}:
-            own = [i for i, p in enumerate(pieces) if len(p) == length]
-            chars = np.frombuffer(b"".join(pieces[i] for i in own), np.uint8).reshape(-1, length)
-            hashes[own] = self._prefixes(chars)[:, -1]
-        self._order = np.argsort(hashes)
-        self._hashes = hashes[self._order]
-        # Which hash slots hold a piece at all: most substrings are ruled out here.
-        self._taken = np.zeros(1 << 20, bool)
-        self._taken[self._slots(hashes)] = True
+    length: int
+    rows: np.ndarray
+    pieces: np.ndarray
+    starts: np.ndarray  # from which item on the pieces at each start stand
 
-    @staticmethod
-    def _slots(hashes: np.ndarray) -> np.ndarray:
-        return (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(44)
+    def at(self, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words with a piece at ``start``, and its id."""
+        own = slice(self.starts[start], self.starts[start + 1])
+        return self.rows[own], self.pieces[own]
 
-    @staticmethod
-    def _prefixes(chars: np.ndarray) -> np.ndarray:
-        """Polynomial hashes of each row's prefixes, the empty one first."""
-        out = np.zeros((len(chars), chars.shape[1] + 1), np.uint64)
-        for i in range(chars.shape[1]):
-            out[:, i + 1] = out[:, i] * _BASE + chars[:, i] + np.uint64(1)
-        return out
 
-    def edges(self, chars: np.ndarray) -> list[np.ndarray]:
-        """For each piece length, the piece id at each start, or ``n_pieces`` for none."""
-        prefix = self._prefixes(chars)
-        power, found = 1, []
-        for length in range(1, min(LONGEST_PIECE, chars.shape[1]) + 1):
-            power = power * int(_BASE) % (1 << 64)
-            wanted = prefix[:, length:] - prefix[:, :-length] * np.uint64(power)
-            ids = np.full(wanted.shape, self.n_pieces)
-            maybe = np.nonzero(self._taken[self._slots(wanted)])
-            wanted = wanted[maybe]
-            at = np.minimum(np.searchsorted(self._hashes, wanted), self.n_pieces - 1)
-            ids[maybe] = np.where(self._hashes[at] == wanted, self._order[at], self.n_pieces)
-            found.append(ids)
+class Lattice:
+    """Finds a vocabulary's pieces in words."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.pieces, self.n_pieces = pieces, len(pieces)
+        # A tree of all beginnings of pieces.  Those that go on come first, with
+        # a row for their next bytes; 0 is the root, and as a child stands for none.
+        begun = dict.fromkeys(p[:k] for p in pieces for k in range(len(p)))
+        nodes = {beginning: node for node, beginning in enumerate(begun | dict.fromkeys(pieces))}
+        self._inner = len(begun)
+        self._next = np.zeros((self._inner, 256), np.int32)
+        for beginning, node in nodes.items():
+            if node:
+                self._next[nodes[beginning[:-1]], beginning[-1]] = node
+        self._piece = np.full(len(nodes), -1)
+        self._piece[[nodes[p] for p in pieces]] = np.arange(len(pieces))
+
+    def __reduce__(self) -> tuple:
+        """Only the pieces travel; the tree is built again where it arrives."""
+        return Lattice, (self.pieces,)
+
+    def edges(self, chars: np.ndarray) -> list[Edges]:
+        """Every piece at every place of the words, by length."""
+        n, length = chars.shape
+        following, table = chars.T.ravel(), self._next.ravel()
+        places, nodes, found = np.arange(n * length), np.zeros(n * length, np.int32), []
+        for size in range(1, length + 1):
+            nodes = table[nodes * 256 + following[places + n * (size - 1)]]
+            pieces = self._piece[nodes]
+            whole = np.flatnonzero(pieces >= 0)
+            if len(whole):
+                own = places[whole]
+                found.append(Edges(size, own % n, pieces[whole], np.searchsorted(own, np.arange(length + 1) * n)))
+            more = np.flatnonzero((nodes > 0) & (nodes < self._inner) & (places < n * (length - size)))
+            if not len(more):
+                break
+            places, nodes = places[more], nodes[more]
         return found
 
     def blocks(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -108,28 +115,28 @@ class Lattice:
                 yield part, np.frombuffer(joined, np.uint8).reshape(len(part), length)
 
     @staticmethod
-    def _forward(edges: list[np.ndarray], scores: np.ndarray, length: int) -> np.ndarray:
+    def _forward(edges: list[Edges], scores: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """Log probability of reaching each position: (position, word, model)."""
-        reach = np.zeros((length + 1, len(edges[0]), scores.shape[1]))
+        n, length = shape
+        reach = np.full((length + 1, n, scores.shape[1]), -np.inf)
+        reach[0] = 0
         for end in range(1, length + 1):
-            reach[end] = log_add(np.stack([
-                reach[end - k] + scores[edges[k - 1][:, end - k]] for k in range(1, min(len(edges), end) + 1)
-            ]))
+            for own in edges:
+                if own.length <= end:
+                    rows, pieces = own.at(end - own.length)
+                    if len(rows):
+                        path = reach[end - own.length, rows] + scores[pieces]
+                        reach[end, rows] = np.logaddexp(reach[end, rows], path)
         return reach
 
-    @staticmethod
-    def _padded(scores: np.ndarray) -> np.ndarray:
-        """One more piece that no path can take."""
-        return np.vstack([scores, np.full((1, scores.shape[1]), -np.inf)])
-
     def log_prob(self, words: list[bytes], scores: np.ndarray) -> np.ndarray:
         """Natural log probability of each word under each model: (word, model).
 
         ``scores`` holds log probabilities, (piece, model).  Empty words give 0.
         """
-        padded, out = self._padded(scores), np.zeros((len(words), scores.shape[1]))
+        out = np.zeros((len(words), scores.shape[1]))
         for own, chars in self.blocks(words):
-            out[own] = self._forward(self.edges(chars), padded, chars.shape[1])[-1]
+            out[own] = self._forward(self.edges(chars), scores, chars.shape)[-1]
         return out
 
     def expected_counts(self, words: list[bytes], weights: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -137,21 +144,24 @@ class Lattice:
 
         ``weights`` says how often each word occurs for each model.
         """
-        padded, n = self._padded(scores), self.n_pieces
-        out = np.zeros((n + 1, scores.shape[1]))
+        out = np.zeros((self.n_pieces, scores.shape[1]))
         for own, chars in self.blocks(words):
             length, edges = chars.shape[1], self.edges(chars)
-            reach = self._forward(edges, padded, length)
-            leave = np.zeros_like(reach)
+            reach = self._forward(edges, scores, chars.shape)
+            leave = np.full_like(reach, -np.inf)
+            leave[length] = 0
             for start in range(length - 1, -1, -1):
-                leave[start] = log_add(np.stack([
-                    padded[edges[k - 1][:, start]] + leave[start + k]
-                    for k in range(1, min(len(edges), length - start) + 1)
-                ]))
-            for k, ids in enumerate(edges, 1):
-                for start in range(length - k + 1):
-                    here = ids[:, start]
-                    share = np.exp(reach[start] + padded[here] + leave[start + k] - reach[length]) * weights[own]
-                    for model in range(scores.shape[1]):
-                        out[:, model] += np.bincount(here, share[:, model], n + 1)
-        return out[:n]
+                for found in edges:
+                    if start + found.length <= length:
+                        rows, pieces = found.at(start)
+                        if len(rows):
+                            path = leave[start + found.length, rows] + scores[pieces]
+                            leave[start, rows] = np.logaddexp(leave[start, rows], path)
+            total = reach[length]
+            for found in edges:
+                starts = np.repeat(np.arange(length + 1)[:-1], np.diff(found.starts))
+                path = reach[starts, found.rows] + scores[found.pieces] + leave[starts + found.length, found.rows]
+                share = np.exp(path - total[found.rows]) * weights[own][found.rows]
+                for model in range(scores.shape[1]):
+                    out[:, model] += np.bincount(found.pieces, share[:, model], self.n_pieces)
+        return out

@@ -46,16 +46,24 @@ def test_encoding_equals_the_tokenizers_library(spark):
 
 
 def test_lattice_sums_all_segmentations():
-    pieces = [b"a", b"b", b"ab", b"ba", b"aba", *[bytes([i]) for i in range(256) if i not in b"ab"]]
+    pieces = [b"a", b"b", b"ab", b"ba", b"aba", b"abababababab", *[bytes([i]) for i in range(256) if i not in b"ab"]]
     scores = lattice.rank_scores(len(pieces))
     weight = dict(zip(pieces, np.exp(scores)))
 
     def total(word):
         return sum(weight[word[:k]] * total(word[k:]) for k in range(1, len(word) + 1) if word[:k] in weight) if word else 1.0
 
-    words = [b"", b"a", b"abab", b"babaabz"]
+    words = [b"", b"a", b"abab", b"babaabz", b"b" + b"ab" * 7]
     found = lattice.Lattice(pieces).log_prob(words, scores[:, None])[:, 0]
-    assert np.allclose(np.exp(found), [total(w) for w in words])
+    assert np.allclose(found, np.log([total(w) for w in words]))
+
+
+def test_vocabulary_keeps_its_long_pieces():
+    pieces = lattice.read_pieces()
+    assert {b"something", b"government", "действительно".encode()} <= set(pieces)
+    scores = lattice.rank_scores(len(pieces))
+    found = lattice.Lattice(pieces).log_prob([b"government"], scores[:, None])[0, 0]
+    assert found >= scores[pieces.index(b"government")]
 
 
 def test_likelihood_counts_and_base_scores(spark, tmp_path):
