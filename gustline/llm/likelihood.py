@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.lattice import Lattice, log_add, rank_scores, read_pieces
-from gustline.llm.words import bounded_sample, fold_of, read_table, spaced_words, utf8
+from gustline.llm.words import fold_of, read_table, spaced_words, utf8
 from gustline.workspace import stable
 
 # Texts of fold 0 are kept out of training.
@@ -38,9 +38,11 @@ END = b""
 
 SMOOTHING = 0.1
 
-# Rounds of fitting the pieces, and distinct words read by all but the last.
+# Rounds of fitting the pieces; each reads every distinct training word.
 ROUNDS = 6
-SAMPLE_WORDS = 100_000
+
+# Words a task handles together: the lattice is faster on many at once.
+LOT_WORDS = 100_000
 
 
 class Totals(NamedTuple):
@@ -78,27 +80,38 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in fewer, larger frames."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LOT_WORDS:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def fit_pieces(words: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> np.ndarray:
     """Log probability of each piece, and of the end of a word after it.
 
     Every distinct word counts once, because the pieces have to spell words
     that were never seen.  Starting from the vocabulary's order, each round
-    counts the pieces' uses over all segmentations under the last round's
-    probabilities.  All rounds but the last read about ``SAMPLE_WORDS`` words;
-    the last one reads every word.
+    counts the pieces' uses in every word, over all segmentations under the
+    last round's probabilities.  ``words`` is read once a round, so it should
+    be stored.
     """
     spark, scores = words.sparkSession, rank_scores(len(pieces))
-    shared = spark.sparkContext.broadcast(pieces)
-    sample = stable(bounded_sample(words, "word", SAMPLE_WORDS))
-    for turn in range(rounds):
+    shared = spark.sparkContext.broadcast(Lattice(pieces))
+    for _ in range(rounds):
 
         def use(batches: Iterator[pd.DataFrame], scores=scores) -> Iterator[pd.DataFrame]:
-            lattice = Lattice(shared.value)
-            for batch in batches:
-                uses = lattice.expected_counts(list(batch["word"]), np.ones((len(batch), 1)), scores[:len(shared.value), None])[:, 0]
+            lattice = shared.value
+            for batch in _lots(batches):
+                uses = lattice.expected_counts(list(batch["word"]), np.ones((len(batch), 1)), scores[:lattice.n_pieces, None])[:, 0]
                 yield pd.DataFrame({"piece": [*np.flatnonzero(uses), len(uses)], "uses": [*uses[uses > 0], len(batch)]})
 
-        rows = (words if turn == rounds - 1 else sample).select("word").mapInPandas(use, "piece int, uses double")
+        rows = words.select("word").mapInPandas(use, "piece int, uses double")
         uses = rows.groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
         counts = np.full(len(pieces) + 1, SMOOTHING)
         counts[uses["piece"]] += uses["uses"]
@@ -109,14 +122,13 @@ def fit_pieces(words: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> n
 def score_words(counts: DataFrame, totals: Totals, folder: str | None = None) -> DataFrame:
     """Add each word's ``base`` and ``score``, both log10 probabilities, to its count."""
     vocabulary = read_pieces(folder)
-    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = counts.sparkSession.sparkContext.broadcast(Lattice(vocabulary))
     pieces = fit_pieces(counts.where("n > 0"), vocabulary)
     new = min(0.5, max(totals.once, 1) / max(totals.tokens, 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = Lattice(shared.value)
-        for batch in batches:
-            spelt = lattice.log_prob(list(batch["word"]), pieces[:-1, None])[:, 0] + pieces[-1] + np.log(new)
+        for batch in _lots(batches):
+            spelt = shared.value.log_prob(list(batch["word"]), pieces[:-1, None])[:, 0] + pieces[-1] + np.log(new)
             with np.errstate(divide="ignore"):
                 known = np.log(batch["n"].to_numpy(float) / max(totals.tokens, 1)) + np.log1p(-new)
             yield batch.assign(score=log_add(np.stack([spelt, known])) / np.log(10))

@@ -66,6 +66,18 @@ def test_vocabulary_keeps_its_long_pieces():
     assert found >= scores[pieces.index(b"government")]
 
 
+def test_every_round_of_fitting_reads_every_word(spark):
+    pieces = [b"12", b"345", b"99", *[bytes([i]) for i in range(256)]]
+    words, whole = [b"%d" % i for i in range(110_000)], lattice.Lattice(pieces)
+    scores = lattice.rank_scores(len(pieces))
+    for _ in range(3):
+        uses = whole.expected_counts(words, np.ones((len(words), 1)), scores[:len(pieces), None])[:, 0]
+        counts = np.append(uses, len(words)) + likelihood.SMOOTHING
+        scores = np.log(counts / counts.sum())
+    table = spark.range(len(words)).select(F.col("id").cast("string").cast("binary").alias("word"))
+    assert np.allclose(likelihood.fit_pieces(table, pieces, rounds=3), scores, rtol=0, atol=1e-9)
+
+
 def test_likelihood_counts_and_base_scores(spark, tmp_path):
     texts = [*ODD, *[prose(40) for _ in range(60)]]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
