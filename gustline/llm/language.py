@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.lattice import Lattice, rank_scores, read_pieces
-from gustline.llm.words import bounded_sample, fold, plain_words, read_table, utf8
+from gustline.llm.words import bounded_groups, fold, plain_words, read_table, utf8
 
 # Documents of fold 2 are kept out of training.
 FOLDS = 4
 HELD_OUT_FOLD = 2
 
-# Most labelled texts that the piece probabilities are learnt from.
+# Most texts of one language that its piece probabilities are learnt from.
 TRAINING_ROWS = 20_000
 
 # Uses added to every piece, so that no piece is impossible in a language.
@@ -70,12 +70,12 @@ class LanguageModel:
 def train(docs: DataFrame, folder: str | None = None, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn every language's piece probabilities from ``text`` and ``lang``.
 
-    About ``rows`` texts with a known language are read at most.  Each word
+    About ``rows`` texts of each language are read at most.  Each word
     adds to the pieces of all its segmentations, by their share under the
     vocabulary's own order.  ``folder`` holds the vocabulary file.
     """
     pieces = read_pieces(folder)
-    sample = bounded_sample(docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text"), "doc_id", rows)
+    sample = bounded_groups(docs.select("doc_id", "lang", "text"), "lang", "doc_id", rows)
     shared = docs.sparkSession.sparkContext.broadcast(Lattice(pieces))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -109,3 +109,15 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     buckets = 1 << 30
     return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)) < int(buckets * rows / total))
+
+
+def bounded_groups(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each ``group`` at most, chosen by a hash of ``key``.
+
+    Groups of up to ``rows`` rows stay whole, so none is lost beside larger
+    ones.  Rows without a group are left out.
+    """
+    buckets = 1 << 30
+    totals = df.groupBy(group).agg(F.count("*").alias("group_rows"))
+    place = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    return df.join(F.broadcast(totals), group).where(place < F.lit(float(buckets * rows)) / F.col("group_rows")).drop("group_rows")

@@ -199,6 +199,12 @@ def test_languages_and_toxicity_of_held_out_texts(spark):
     assert not wrong
 
 
+def test_rare_languages_are_learnt_beside_common_ones(spark):
+    docs = documents(spark, [prose(5) for _ in range(400)])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 2, "rare").when(F.col("doc_id") < 390, "common"))
+    assert language.train(docs, rows=20).languages == ["common", "rare"]
+
+
 def test_archives_return_every_capture(spark, tmp_path):
     payloads = [b"<p>a</p>", b"", None, b"<p>a</p>", b"x\r\n\r\nWARC/1.1\r\n\r\ny" * 50]
     rows = [(i, f"http://site.example/{i}", "2024-01-01T00:00:00Z", p, {"k": "v"}) for i, p in enumerate(payloads)]
