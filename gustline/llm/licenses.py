@@ -82,6 +82,18 @@ class NoticeFinder:
             near[i] = apart
         return near
 
+    def _misspelt(self, i: int, text: bytes, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
+        """Each find of notice ``i`` in a stretch: the best one, then those before and after it."""
+        parts = [(start, end)]
+        while parts:
+            start, end = parts.pop()
+            if end - start < len(self.phrases[i]) - self.notices[i].edits:
+                continue
+            hit = self.searches[i].search(text, start, end)
+            if hit:
+                yield hit.start(), hit.end(), sum(hit.fuzzy_counts), i
+                parts += [(start, hit.start()), (hit.end(), end)]
+
     def _spans(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
         """Start, end, edits and notice of each find: exact ones, then those between them."""
         for i, windows in self._windows(text).items():
@@ -90,8 +102,7 @@ class NoticeFinder:
                 while start < end:
                     exact = text.find(b" %s " % phrase, start, end)
                     if loose:
-                        for hit in self.searches[i].finditer(text, start, exact if exact >= 0 else end):
-                            yield hit.start(), hit.end(), sum(hit.fuzzy_counts), i
+                        yield from self._misspelt(i, text, start, exact if exact >= 0 else end)
                     if exact < 0:
                         break
                     start = exact + 1 + len(phrase)

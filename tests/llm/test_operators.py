@@ -134,6 +134,12 @@ def test_licences_exact_and_misspelt(spark):
     assert places[-3:] == [[("mit", 0, True), ("mit", 4, True)], [("mit", 0, False)], [("cc-by-nc", 4, True), ("cc-by-nc", 7, True)]]
 
 
+def test_misspelt_licences_close_together():
+    words = b"under teh mit license and under the mit licence".split()
+    found = licenses.NoticeFinder().find(words)
+    assert [(label, first, last) for label, first, last, _, _ in found] == [("mit", 0, 3), ("mit", 5, 8)]
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     texts = [*ODD, prose(80), "\n".join([prose(8)] * 9), "\n".join("one### two&&& three***" for _ in range(30)),
              prose(60) + "\nHome | About | Contact | Help"]
