@@ -26,8 +26,10 @@ MOST_REPEATED = 0.5  # share of words in repeated three-word windows
 MOST_LOST = 0.5  # share of a text's characters that its failed lines may hold
 
 # A line fails when more of its visible characters than this are symbols or
-# exclamation marks, or when it has this many menu separators per word.
+# exclamation marks, or when it has this many menu separators per word.  Fewer
+# marks than the least are normal in short lines, such as calls and headings.
 MOST_SYMBOLS = 0.1
+LEAST_MARKS = 3
 MENU_SEPARATORS = 0.3
 
 # Phrases of page furniture; a short line that holds one is boilerplate.
@@ -82,7 +84,7 @@ def bad_line(line: Column) -> Column:
     """True for lines of symbols, menus and page boilerplate."""
     marks, menu = F.regexp_count(line, F.lit(MARKS)), F.regexp_count(line, F.lit("[|>]"))
     return (
-        (marks > visible_chars(line) * MOST_SYMBOLS)
+        ((marks >= LEAST_MARKS) & (marks > visible_chars(line) * MOST_SYMBOLS))
         | ((menu >= 2) & (menu > F.size(words_of(line)) * MENU_SEPARATORS))
         | ((F.length(line) <= BOILERPLATE_CHARS) & any_phrase(line))
     )

@@ -140,6 +140,12 @@ def test_misspelt_licences_close_together():
     assert [(label, first, last) for label, first, last, _, _ in found] == [("mit", 0, 3), ("mit", 5, 8)]
 
 
+def test_short_lines_keep_their_marks(spark):
+    text = "\n".join([prose(60), "Stop!", "# Usage", "buy $$$ now"])
+    cleaned = quality.judge(documents(spark, [text])).first().quality.cleaned
+    assert cleaned == text.rpartition("\n")[0]
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     texts = [*ODD, prose(80), "\n".join([prose(8)] * 9), "\n".join("one### two&&& three***" for _ in range(30)),
              prose(60) + "\nHome | About | Contact | Help"]
