@@ -72,9 +72,13 @@ def logger_messages(rows: DataFrame, names: str = "wire") -> DataFrame:
     return encode_messages(rows)
 
 
-def run_publish(spark: SparkSession, csv_path: str, topic: Topic) -> None:
-    """Publish every row of the CSV files at ``csv_path`` as one keyless JSON message."""
-    publish(encode_messages(read_csv(spark, csv_path)), topic)
+def run_publish(spark: SparkSession, csv_path: str, topic: Topic, multi_line: bool = True) -> None:
+    """Publish every row of the CSV files at ``csv_path`` as one keyless JSON message.
+
+    Without ``multi_line``, several tasks can share one large file; its cells
+    must then hold no line breaks.
+    """
+    publish(encode_messages(read_csv(spark, csv_path, multi_line)), topic)
 
 
 def ingest_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
