@@ -11,23 +11,18 @@ def resolve_renames(columns: list[str], mapping: DataFrame) -> dict[str, str]:
 
     A column is renamed when its name equals a mapping's ``sig_name``
     exactly, case included; mapped names that match no column are ignored.
-    Only the distinct pairs that touch ``columns`` reach the driver, and at
-    most ``len(columns) + 1`` of them are read: more than one target for a
-    column, or two columns ending with one name, is an error.
+    Of several names for one column the first by code point wins, whatever
+    the order of the rows.  Two columns ending with one name are an error.
+    At most one row per column reaches the driver.
     """
-    pairs = (mapping.where(F.col("sig_name").isin(columns))
-                    .select("sig_name", "sig_mapping_name")
-                    .distinct()
-                    .limit(len(columns) + 1)
-                    .collect())
-    renames: dict[str, str] = {}
-    for row in pairs:
-        source, target = row["sig_name"], row["sig_mapping_name"]
-        if target is None:
-            raise ValueError(f"mapping gives column {source!r} no name")
-        if source in renames and renames[source] != target:
-            raise ValueError(f"mapping gives column {source!r} two names: {renames[source]!r}, {target!r}")
-        renames[source] = target
+    chosen = (mapping.where(F.col("sig_name").isin(columns))
+                     .groupBy("sig_name")
+                     .agg(F.min("sig_mapping_name").alias("sig_mapping_name"))
+                     .collect())
+    renames = {row["sig_name"]: row["sig_mapping_name"] for row in chosen}
+    nameless = sorted(source for source, target in renames.items() if target is None)
+    if nameless:
+        raise ValueError(f"mapping gives columns no name: {nameless}")
     final = [renames.get(c, c) for c in columns]
     clashes = sorted({n for n in final if final.count(n) > 1})
     if clashes:

@@ -51,10 +51,24 @@ def test_rename_rules(spark):
     renamed = rename_columns(df, mapping_table(spark, [("avg(a)", "x"), ("AVG(a)", "y"), ("avg(z)", "q"),
                                                        ("avg(a)", "x")]))
     assert renamed.columns == ["x", "b", "c"] and tuple(renamed.first()) == (1, 2, 3)
-    with pytest.raises(ValueError, match="two names"):
-        rename_columns(df, mapping_table(spark, [("avg(a)", "x"), ("avg(a)", "w")]))
     with pytest.raises(ValueError, match="one name"):
         rename_columns(df, mapping_table(spark, [("b", "c")]))
+    with pytest.raises(ValueError, match="no name"):
+        rename_columns(df, mapping_table(spark, [("b", None)]))
+
+
+@pytest.mark.parametrize("names", [["w", "x"], ["x", "w"], ["x", "\U0001f300", "w", "\uff5e"], [None, "x", "w", "x"]])
+def test_first_of_several_names_wins_in_any_row_order(spark, names):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert rename_columns(df, mapping_table(spark, [("a", name) for name in names])).columns == ["w", "b"]
+
+
+def test_losing_names_cause_no_clash(spark):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    pairs = [("a", "second"), ("b", "second"), ("a", "first")]
+    assert rename_columns(df, mapping_table(spark, pairs)).columns == ["first", "second"]
+    with pytest.raises(ValueError, match="one name"):
+        rename_columns(df, mapping_table(spark, [*pairs, ("b", "first")]))
 
 
 def test_assembler_skips_invalid_when_asked(spark):

@@ -59,13 +59,6 @@ CASES = {
     "power_model_day_predictions": (model.power_model_day_predictions, model.POWER_MODEL_DAY_PREDICTIONS_SQL),
 }
 
-# Queries whose column mapping, on the odd tables, gives one column two names:
-# there they must fail instead of returning rows.
-AMBIGUOUS_ON_ODD = {"rename_by_mapping", "stream_hourly_features", "topic_to_hourly_features", "hourly_band_counts", "hourly_features_refresh",
-                    "status_index", "hash_train_test_split", "assemble_features", "ridge_fit_coefficients", "score_holdout",
-                    "holdout_rmse", "holdout_mae", "predict_all_hours", "power_model_day_predictions"}
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_sf001(spark, name):
     query, sql = CASES[name]
@@ -77,8 +70,4 @@ def test_matches_sql_sf001(spark, name):
 def test_matches_sql_odd(spark, name):
     query, sql = CASES[name]
     folder = tables_dir("odd")
-    if name in AMBIGUOUS_ON_ODD:
-        with pytest.raises(ValueError):
-            query(spark, folder).collect()
-        return
     assert_same(query(spark, folder), sql, folder)
