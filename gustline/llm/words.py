@@ -16,15 +16,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PLAIN = bytes(
+# What each byte of a text counts as, with 32 between words.
+PLAIN = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256)
 )
+SPACED = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
     """The plain words of a UTF-8 text; none for a null text."""
-    return text.translate(_PLAIN).split() if text else []
+    return text.translate(PLAIN).split() if text else []
 
 
 def spaced_words(text: bytes | None) -> list[bytes]:
@@ -60,14 +62,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: bytes | None, prefix: int = 0) -> np.ndarray:
-    """A 64-bit hash of each plain word, or of its first ``prefix`` bytes.
+def word_hashes(text: bytes | None, prefix: int = 0, letters: bytes = PLAIN) -> np.ndarray:
+    """A 64-bit hash of each word, or of its first ``prefix`` bytes.
 
-    Equal words have equal hashes on every machine.
+    ``letters`` is ``PLAIN`` or ``SPACED``; both fold A-Z.  Equal words have
+    equal hashes on every machine.
     """
     if not text:
         return np.zeros(0, np.uint64)
-    chars = np.frombuffer(text.translate(_PLAIN), np.uint8)
+    chars = np.frombuffer(text.translate(letters), np.uint8)
     edges = np.flatnonzero(np.diff((chars != 32).astype(np.int8), prepend=0, append=0))
     starts, ends = edges[::2], edges[1::2]
     if prefix:
@@ -78,6 +81,16 @@ def word_hashes(text: bytes | None, prefix: int = 0) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * _powers.down[starts])
 
 
+def shingle_hashes(text: bytes | None, size: int, letters: bytes = PLAIN) -> np.ndarray:
+    """A 64-bit hash of every window of ``size`` words; a shorter text is one window."""
+    words = word_hashes(text, letters=letters)
+    size = min(size, len(words))
+    total = np.full(max(len(words) - size + 1, 0) if size else 0, size, np.uint64)
+    for i in range(size):
+        total = mixed(total * np.uint64(3) + words[i : i + len(total)])
+    return total
+
+
 def utf8(column: str) -> Column:
     """A text column as UTF-8 bytes, ready for the functions above."""
     return F.col(column).cast("string").cast("binary")
