@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = stable(_to_smallest(_to_smallest(links, True), False))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             break
         before = state
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))

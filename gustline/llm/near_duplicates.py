@@ -13,10 +13,8 @@ a probability equal to their similarity.  Points later than all components
 are never drawn, so most shingles need only one.
 
 Texts that agree on a band of components are candidates.  Exact copies are
-merged first.  In each band bucket the most central text is compared with all
-others, which joins large groups in linear work.  Texts of a bucket that are
-still apart afterwards go through an exact similarity join, so no link is lost
-to the short cut.
+merged first; the others are compared within their band buckets by their exact
+similarity.
 """
 
 from __future__ import annotations
@@ -26,15 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.components import connected_components
-from gustline.llm.words import mixed, plain_words, read_table, utf8, word_hashes
+from gustline.llm.set_join import SET_COLUMNS, fragments, linked_groups, only, shared_buckets
+from gustline.llm.words import mixed, plain_words, read_table, shingle_hashes, utf8
 from gustline.workspace import stable
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+SIMILARITY = 80  # percent
 
 # Texts as similar as SIMILARITY share a band with probability 0.9997.
 BANDS = 20
@@ -45,16 +43,6 @@ COMPONENTS = BANDS * BAND_ROWS
 BLOCK_SHINGLES = 400_000
 
 
-def shingles(text: bytes | None) -> np.ndarray:
-    """Hashes of a text's five-word windows; a shorter text is one window."""
-    words = word_hashes(text)
-    size = min(SHINGLE_WORDS, len(words))
-    total = np.full(max(len(words) - size + 1, 0) if size else 0, size, np.uint64)
-    for i in range(size):
-        total = mixed(total * np.uint64(3) + words[i : i + len(total)])
-    return total
-
-
 def counted(hashes: np.ndarray) -> np.ndarray:
     """Distinct hashes for a multiset: the n-th repeat of a value becomes a value of its own.
 
@@ -72,15 +60,18 @@ def _uniform(bits: np.ndarray) -> np.ndarray:
 
 
 def signatures(texts: list[np.ndarray]) -> np.ndarray:
-    """BagMinHash signatures of multisets of hashes: (text, component), as floats.
+    """BagMinHash signatures of multisets of hashes: (text, component).
 
-    A text without any shingle has an infinite signature.
+    A component is the random number that its earliest point was drawn from,
+    which is the same on every machine, unlike the point's rounded time.  All
+    components of a text without any shingle are 0.
     """
     parts = [np.unique(t, return_counts=True) for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(p[0]) for p in parts])
     element = np.concatenate([p[0] for p in parts] + [np.zeros(0, np.uint64)])
     weight = np.concatenate([p[1] for p in parts] + [np.zeros(0, np.int64)])
     earliest = np.full(len(texts) * COMPONENTS, np.inf)
+    drawn = np.zeros(len(texts) * COMPONENTS, np.uint64)
     bottom, width = 0, 1
     while len(owner):
         # The block of weights from bottom to bottom + width, for all texts that reach it.
@@ -93,18 +84,20 @@ def signatures(texts: list[np.ndarray]) -> np.ndarray:
             at = who * COMPONENTS + (other % np.uint64(COMPONENTS)).astype(np.int64)
             below = ((other >> np.uint64(32)) % np.uint64(width)).astype(np.int64) < reach
             np.minimum.at(earliest, at[below], time[below])
+            first = below & (earliest[at] == time)
+            drawn[at[first]] = seed[first]
             last = earliest.reshape(-1, COMPONENTS).max(axis=1)
             go_on = time < last[who]
             who, seed, reach, time = who[go_on], seed[go_on], reach[go_on], time[go_on]
         bottom, width = bottom + width, max(1, bottom + width)
         more = weight > bottom
         owner, element, weight = owner[more], element[more], weight[more]
-    return earliest.reshape(-1, COMPONENTS)
+    return drawn.reshape(-1, COMPONENTS)
 
 
 def bands(signature: np.ndarray) -> np.ndarray:
     """One hash per band of each signature: (text, band)."""
-    values = signature.view(np.uint64).reshape(len(signature), BANDS, BAND_ROWS)
+    values = signature.reshape(len(signature), BANDS, BAND_ROWS)
     total = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(signature), BANDS))
     for row in range(BAND_ROWS):
         total = mixed(total * np.uint64(3) + values[:, :, row])
@@ -112,112 +105,49 @@ def bands(signature: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Copy key and band hashes of every text that has a word."""
+    """Size, copy key and band hashes of every text; one without words has no bands and a key of its own."""
     for batch in batches:
         start, size, texts = 0, 0, []
         for i, data in enumerate(batch["data"]):
-            texts.append(shingles(data))
+            texts.append(shingle_hashes(data, SHINGLE_WORDS))
             size += len(texts[-1])
             if size >= BLOCK_SHINGLES or i == len(batch) - 1:
                 rows = batch.iloc[start : i + 1]
-                out = pd.DataFrame({
-                    "doc_id": rows["doc_id"].array,
-                    "copy": [hashlib.md5(b" ".join(plain_words(data))).digest() for data in rows["data"]],
-                    "bands": list(bands(signatures(texts))),
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"].array, "size": [len(t) for t in texts],
+                    "copy": [hashlib.md5(b" ".join(plain_words(data)) if len(t) else b" %d" % doc).digest()
+                             for doc, data, t in zip(rows["doc_id"], rows["data"], texts)],
+                    "bands": [own if len(t) else [] for own, t in zip(bands(signatures(texts)), texts)],
                 })
-                yield out[[len(t) > 0 for t in texts]]
                 start, size, texts = i + 1, 0, []
 
 
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "own": [counted(shingles(d)).view(np.int64) for d in batch["data"]]})
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs``, columns ``a`` and ``b``, whose shingle sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("own").alias("one"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("own").alias("two"))
-    shared = F.size(F.array_intersect("one", "two"))
-    return pairs.join(left, "a").join(right, "b").where(
-        shared >= SIMILARITY * (F.size("one") + F.size("two") - shared)).select("a", "b")
-
-
-def _pair(one: str, two: str) -> list[Column]:
-    return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
-
-
-def prefix_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of texts from different groups that can still be similar enough.
-
-    ``members`` has ``doc`` and ``component``.  With shingles in one order,
-    rarest first, two texts share at most the shingles that follow their first
-    common one.  Both need enough of these, so only a text's first shingles can
-    be the common one, and a text with many shingles of its own drops out.
-    """
-    own = members.join(sets.withColumnRenamed("doc_id", "doc"), "doc")
-    size = F.size("own").alias("size")
-    spread = own.select("doc", "component", size, F.explode("own").alias("shingle"))
-    common = spread.groupBy("shingle").agg(F.count("*").alias("texts"))
-    ordered = spread.join(common, "shingle").groupBy("doc", "component", "size").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ordered"))
-    needed = F.ceil(F.col("size") * SIMILARITY - 1e-9).cast("int")
-    first = F.posexplode(F.slice("ordered", F.lit(1), F.col("size") - needed + 1)).alias("place", "first")
-    heads = ordered.select("doc", "component", "size", first).where("first.texts > 1").select(
-        "doc", "component", "size", F.col("first.shingle").alias("shingle"), (F.col("size") - F.col("place")).alias("left"))
-    one, two = heads.alias("one"), heads.alias("two")
-    enough = (F.col("one.size") + F.col("two.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    return one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.component") < F.col("two.component"))
-                    & (F.least("one.left", "two.left") >= enough)).select(*_pair("one.doc", "two.doc")).distinct()
-
-
-def _merged(groups: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``groups``, ``doc`` and ``component``, after joining those linked by similar ``pairs``."""
-    links = stable(similar_pairs(stable(pairs), sets))
-    ends = links.join(groups.select(F.col("doc").alias("a"), F.col("component").alias("one")), "a").join(
-        groups.select(F.col("doc").alias("b"), F.col("component").alias("two")), "b")
-    merged = connected_components(ends.select(F.col("one").alias("a"), F.col("two").alias("b"))).select(
-        F.col("node").alias("component"), F.col("component").alias("into"))
-    return stable(groups.join(merged, "component", "left").select("doc", F.coalesce("into", "component").alias("component")))
-
-
-def joined_texts(places: DataFrame, sets: DataFrame) -> DataFrame:
-    """``doc`` and ``component`` of every text that shares a bucket.
-
-    ``places`` has one row per text and bucket: ``doc``, ``band`` and ``near``,
-    the number of texts met in all buckets of the text.  All texts of a bucket
-    are first compared with the one that meets most others, such as the
-    original of many edited copies.  Texts of a bucket that are still apart
-    afterwards are compared by ``prefix_pairs``.
-    """
-    pivots = places.groupBy("band").agg(F.max_by("doc", F.struct("near", "doc")).alias("pivot"))
-    pairs = places.join(pivots, "band").where("doc != pivot").select(*_pair("doc", "pivot")).distinct()
-    groups = _merged(places.select("doc", F.col("doc").alias("component")).distinct(), pairs, sets)
-    grouped = places.join(groups, "doc")
-    apart = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = stable(grouped.join(apart, "band", "left_semi").select("doc", "component").distinct())
-    return _merged(groups, prefix_pairs(members, sets), sets)
+        for doc, data in zip(batch["doc_id"], batch["data"]):
+            own = counted(shingle_hashes(data, SHINGLE_WORDS))
+            yield pd.DataFrame([(doc, len(own), number, items) for number, items in fragments(own)],
+                               columns=["doc", "size", "fragment", "items"])
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row of ``docs``, which has ``doc_id`` and ``text``.
 
     A class is named by its smallest ``doc_id``.  Case and punctuation do not
-    count.  Null texts and texts without words are alone in their class.
+    count.  Null texts and texts without words are alone in their class.  A
+    repeated row comes back as often as it is there.  An id is expected to name
+    one text.
     """
-    texts = docs.select("doc_id", utf8("text").alias("data"))
-    signed = stable(texts.mapInPandas(_sign, "doc_id bigint, copy binary, bands array<bigint>"))
-    originals = stable(signed.groupBy("copy").agg(F.min("doc_id").alias("original"), F.any_value("bands").alias("bands")))
-    places = originals.select(F.col("original").alias("doc"), F.explode("bands").alias("band"))
-    shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    places = places.join(shared, "band").select("doc", "band", "n")
-    places = stable(places.join(places.groupBy("doc").agg(F.sum("n").alias("near")), "doc").drop("n"))
-    involved = places.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stable(texts.join(involved, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id bigint, own array<bigint>"))
-    groups = joined_texts(places, sets).withColumnRenamed("doc", "original")
-    named = signed.select("doc_id", "copy").join(originals.select("copy", "original"), "copy").join(
-        groups, "original", "left").select("doc_id", F.coalesce("component", "original").alias("class_id"))
-    return docs.select("doc_id").join(named, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
+    signed = stable(texts.mapInPandas(_sign, "doc_id bigint, size bigint, copy binary, bands array<bigint>"))
+    originals = stable(signed.groupBy("copy").agg(
+        F.min("doc_id").alias("doc"), F.any_value("size").alias("size"), F.any_value("bands").alias("bands")))
+    places = shared_buckets(originals.select("doc", F.explode("bands").alias("bucket")), originals)
+    involved = stable(places.select(F.col("doc").alias("doc_id")).distinct())
+    once = only(texts, involved, "doc_id").groupBy("doc_id").agg(F.min("data").alias("data"))
+    groups = linked_groups(places, stable(once.mapInPandas(_shingle_sets, SET_COLUMNS)), SIMILARITY)
+    named = originals.join(groups, "doc", "left").select("copy", F.coalesce("component", "doc").alias("class_id"))
+    return signed.select("doc_id", "copy").join(named, "copy").select("doc_id", "class_id")
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

@@ -47,14 +47,15 @@ def only(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if small else ids, key, "left_semi")
 
 
-def shared_buckets(places: DataFrame) -> DataFrame:
-    """Those rows of ``places``, ``doc``, ``size`` and ``bucket``, whose bucket holds other texts.
+def shared_buckets(places: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Those rows of ``places``, ``doc`` and ``bucket``, whose bucket holds other texts.
 
-    ``near`` is the number of texts met in all buckets of the text.
+    Adds the text's ``size`` from ``sizes``, and ``near``, the number of texts
+    met in all its buckets.
     """
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = stable(places.join(shared, "bucket"))
-    return stable(met.join(met.groupBy("doc").agg(F.sum("n").alias("near")), "doc").drop("n"))
+    return stable(met.join(met.groupBy("doc").agg(F.sum("n").alias("near")), "doc").join(sizes.select("doc", "size"), "doc").drop("n"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

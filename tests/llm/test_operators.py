@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gustline.llm import (bpe, chat, components, decontaminate, language, lattice, licenses, likelihood,
                           near_duplicates, quality, toxicity, warc)
-from gustline.llm.words import fold_of, plain_words
+from gustline.llm.words import fold_of, plain_words, shingle_hashes
 
 random.seed(5)
 SYLLABLES = "ba de ki lo mu na po ri sa tu ve zo".split()
@@ -97,7 +97,7 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     base = [prose(80) for _ in range(12)]
     near = [" ".join(w if random.random() > 0.01 else "new" for w in random.choice(base).split()) for _ in range(60)]
     texts = [*ODD, *base, *near, base[0].upper(), None]
-    sets = [set(near_duplicates.counted(near_duplicates.shingles((t or "").encode())).tolist()) for t in texts]
+    sets = [set(near_duplicates.counted(shingle_hashes((t or "").encode(), 5)).tolist()) for t in texts]
     links = [(a, b) for b in range(len(texts)) for a in range(b)
              if sets[a] and sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     group = list(range(len(texts)))
@@ -108,6 +108,17 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert {row.doc_id: row.class_id for row in found} == dict(enumerate(group))
 
 
+def test_templates_and_repeated_rows(spark):
+    """Texts with too much of their own stay apart; a repeated row comes back once per row."""
+    template = prose(90)
+    texts = [f"{template} {prose(24)}" for _ in range(40)]
+    rows = documents(spark, [*texts, texts[3]])
+    found = near_duplicates.near_duplicate_classes(rows.unionAll(rows)).collect()
+    expected = [*range(40), 3]
+    assert sorted((r.doc_id, r.class_id) for r in found) == sorted([*enumerate(expected)] * 2)
+    assert near_duplicates.near_duplicate_classes(rows.where("false")).collect() == []
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     gaps = []
