@@ -70,17 +70,24 @@ def hourly_averages_by(readings: DataFrame, keys: Sequence[str], names: Sequence
     )
 
 
-def hourly_state(readings: DataFrame) -> DataFrame:
+def hourly_state(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mergeable hourly partials: per ``(signal_date, hour)``, each measure's sum and count.
 
     Partials of disjoint sets of readings add up to the partials of their
-    union, so hourly means can be refreshed from new readings alone.
+    union (:func:`merged_state`), so hourly means can be refreshed from new
+    readings alone.  ``keys`` split the partials further.
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for s in SIGNALS:
         value = measure(readings, s.column)
         aggs += [F.sum(value).alias(f"sum_{s.column}"), F.count(value).alias(f"n_{s.column}")]
-    return readings.groupBy("signal_date", hour_key(readings)).agg(*aggs)
+    return readings.groupBy(*keys, "signal_date", hour_key(readings)).agg(*aggs)
+
+
+def merged_state(partials: DataFrame) -> DataFrame:
+    """One row per ``(signal_date, hour)`` from the partials of disjoint sets of readings."""
+    columns = ["rows", *[f"{kind}_{s.column}" for s in SIGNALS for kind in ("sum", "n")]]
+    return partials.groupBy(*HOURLY_KEYS).agg(*[F.sum(c).alias(c) for c in columns])
 
 
 def report_state(readings: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from gustline.operators.aggregates import (
     daily_distinct_from_state,
     hourly_averages,
     hourly_state,
+    merged_state,
     ingested_since,
     report_state,
     state_means,
@@ -199,6 +200,17 @@ def run_hourly_features(spark: SparkSession, readings: DataFrame, column_mapping
 
 
 STORE_PARTITION = "signal_month"
+INGEST_PARTITION = "ingest_month"
+
+
+def _ingests_path(path: str) -> str:
+    """Where a feature store at ``path`` keeps its partials by ingest date."""
+    return f"{path.rstrip('/')}-by-ingest"
+
+
+def _by_ingest(readings: DataFrame) -> DataFrame:
+    """Hourly partials of each ingest date, and the month folder they belong in."""
+    return hourly_state(readings, ["create_date"]).withColumn(INGEST_PARTITION, F.trunc("create_date", "month"))
 
 
 def _with_features(state: DataFrame, column_mapping: DataFrame) -> DataFrame:
@@ -214,9 +226,13 @@ def build_feature_store(readings: DataFrame, column_mapping: DataFrame, path: st
 
     A month of hourly rows is a few hundred rows, so month folders keep files
     well filled while an update still rewrites only the months it touches.
-    Rows without a date live in a folder of their own.
+    Rows without a date live in a folder of their own.  A second table beside
+    it, ``<path>-by-ingest``, keeps the partials of each ingest date, so a later
+    merge need not read old readings again.
     """
-    state = hourly_state(readings)
+    ingests = _ingests_path(path)
+    write_table(_by_ingest(readings), ingests, fmt, "errorifexists", partition_by=[INGEST_PARTITION])
+    state = merged_state(read_table(readings.sparkSession, ingests, fmt))
     write_table(_with_features(state, column_mapping), path, fmt, "errorifexists", partition_by=[STORE_PARTITION])
 
 
@@ -251,22 +267,42 @@ def _in_touched_hour(hour: Column) -> Column:
     return F.col("signal_date").eqNullSafe(F.col("touched_date")) & hour.eqNullSafe(F.col("touched_hour"))
 
 
+def _start_of_day(moment: dt.datetime) -> dt.datetime:
+    """Midnight, UTC, of a time that is in UTC unless it names a zone."""
+    utc = moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment.astimezone(dt.timezone.utc)
+    return utc.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def _replace_ingests(spark: SparkSession, ingests: str, readings: DataFrame, first: dt.date, fmt: str) -> None:
+    """Store the partials of ``readings``, all those ingested from the date ``first`` on, in place of earlier ones."""
+    stored = read_table(spark, ingests, fmt)
+    same_month = stored.where((F.col(INGEST_PARTITION) == F.lit(first.replace(day=1))) & (F.col("create_date") < F.lit(first)))
+    staging = fresh_path(spark, "feature-ingests-staging")
+    write_table(same_month.unionByName(_by_ingest(readings)), staging, fmt, "errorifexists")
+    replace_partitions(read_table(spark, staging, fmt), ingests, [INGEST_PARTITION], fmt)
+
+
 def upsert_hourly_features(spark: SparkSession, readings: DataFrame, column_mapping: DataFrame,
                            path: str, since: dt.datetime, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Refresh the hours of the feature store at ``path`` that got readings since ``since``.
 
-    Every ``(signal_date, hour)`` with a reading ingested at or after the cut
-    is computed again from all its readings, old and new, and replaces the
-    stored row (NULL keys match NULL keys).  Repeating a merge, or merging from
-    an earlier cut, therefore changes nothing.  Only the month folders that received new
-    readings, and the small folder of undated readings (at most one row per
-    hour), are rewritten; all other folders keep their files.  The merged rows are staged in the shared
+    Only readings ingested on the cut's UTC date or later are read.  Their
+    partials replace those stored for the same ingest dates, so repeating a
+    merge, or merging from an earlier cut, changes nothing.  Every ``(signal_date,
+    hour)`` with a reading ingested at or after the cut is then added up from the
+    partials of all ingest dates and replaces the stored row (NULL keys match
+    NULL keys).  Only the month folders that received new readings, and the small
+    folder of undated readings (at most one row per hour), are rewritten; all
+    other folders keep their files.  The merged rows are staged in the shared
     folder first, so no folder is read while it is replaced.
     """
     fresh = ingested_since(readings, since)
     hours = stable(fresh.select(
         F.col("signal_date").alias("touched_date"), hour_of_day("signal_ts").alias("touched_hour")).distinct())
-    new_state = stable(hourly_state(readings.join(hours, _in_touched_hour(hour_of_day("signal_ts")), "left_semi")))
+    ingests = _ingests_path(path)
+    _replace_ingests(spark, ingests, ingested_since(readings, _start_of_day(since)), _start_of_day(since).date(), fmt)
+    partials = read_table(spark, ingests, fmt).join(F.broadcast(hours), _in_touched_hour(F.col("hour")), "left_semi")
+    new_state = stable(merged_state(partials))
     stored = touched_partials(read_table(spark, path, fmt), new_state)
     kept = stored.join(hours, _in_touched_hour(F.col("hour")), "left_anti")
     merged = _with_features(kept.unionByName(new_state), column_mapping)

@@ -69,6 +69,7 @@ def named_queries() -> dict[str, Query]:
         "stream_label_signals": streams.stream_label_signals,
         "stream_ingest_quality_counts": streams.stream_ingest_quality_counts,
         "stream_hourly_features": streams.stream_hourly_features,
+        "stream_unique_messages": streams.stream_unique_messages,
         "hourly_features_by_sender": ingest.hourly_features_by_sender,
         "turbine_hourly_features": fleet.turbine_hourly_features,
         "latest_turbine_readings": fleet.latest_turbine_readings,
@@ -77,4 +78,9 @@ def named_queries() -> dict[str, Query]:
         "turbine_power_curve": fleet.turbine_power_curve,
         "next_hour_power_forecast": fleet.next_hour_power_forecast,
         "stream_turbine_status": fleet.stream_turbine_status,
+        "nearest_own_reading": fleet.nearest_own_reading,
+        "ten_minute_series": fleet.ten_minute_series,
+        "readings_as_known_at": fleet.readings_as_known_at,
+        "underperformance_onset": fleet.underperformance_onset,
+        "stream_outage_alerts": fleet.stream_outage_alerts,
     }

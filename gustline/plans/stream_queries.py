@@ -8,6 +8,7 @@ live in fresh folders under the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.operators import aggregates as agg
 from gustline.plans import jobs
@@ -20,7 +21,7 @@ from gustline.plans.readings_queries import (
     mapping,
 )
 from gustline.sources.tables import read_table, table_path
-from gustline.sources.topic import message_text
+from gustline.sources.topic import message_text, unique_records
 from gustline.plans.sql_parts import HOURLY_FEATURES
 from gustline.spec import COLUMN_KIND, WIRE_KIND
 from gustline.streaming.sinks import append_stream, run_to_end, snapshot_stream
@@ -89,3 +90,15 @@ def stream_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly feature table, kept current as readings stream in, late ones included."""
     features = jobs.hourly_features(_readings_stream(spark, folder), mapping(spark, folder, COLUMN_KIND))
     return _snapshot(spark, features, "hourly-features")
+
+
+STREAM_UNIQUE_MESSAGES_SQL = """
+SELECT decode(key) AS key_text, decode(value) AS message FROM (SELECT DISTINCT key, value FROM wind_messages) AS m
+"""
+
+
+def stream_unique_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the topic once, although producers send some records again."""
+    unique = unique_records(subscribe(spark, telemetry_topic(folder)))
+    texts = unique.select(F.col("key").cast("string").alias("key_text"), F.col("value").cast("string").alias("message"))
+    return _append(spark, texts, "unique-messages")

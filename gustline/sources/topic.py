@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.spec import TOPIC_SCHEMA
@@ -102,3 +102,19 @@ def replay(spark: SparkSession, topic: Topic) -> DataFrame:
 def message_text(records: DataFrame) -> DataFrame:
     """``partition, offset, message``: each record's payload as UTF-8 text."""
     return records.select("partition", "offset", F.col("value").cast("string").alias("message"))
+
+
+def unique_records(records: DataFrame) -> DataFrame:
+    """One record per message: producers may send a record again with the same key and value.
+
+    Works on a stream too, across batches and restarts.  The state then holds a
+    32-byte digest per message, not its text, and forgets none, so no copy is too
+    late to be recognised and no late message is taken for one.  For topics of
+    many millions of messages, let the session keep stream state in RocksDB.
+    """
+    def marked(column: str) -> Column:
+        size = F.coalesce(F.octet_length(column), F.lit(-1)).cast("string").cast("binary")
+        return F.concat(size, F.lit(b":"), F.coalesce(column, F.lit(b"")))
+
+    digest = F.unhex(F.sha2(F.concat(marked("key"), marked("value")), 256))
+    return records.withColumn("message_digest", digest).dropDuplicates(["message_digest"]).drop("message_digest")

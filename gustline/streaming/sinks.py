@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +60,29 @@ def snapshot_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = DEFAUL
     return _with_trigger(writer, trigger).start()
 
 
+def folded_stream(df: DataFrame, fold: Callable[[DataFrame, DataFrame | None], DataFrame],
+                  report: Callable[[DataFrame], DataFrame], path: str, state: str, checkpoint: str,
+                  fmt: str = DEFAULT_FORMAT, trigger: str | None = "available_now",
+                  query_name: str | None = None) -> StreamingQuery:
+    """Keep the table at ``path`` equal to ``report`` of what the whole stream folds into.
+
+    ``fold`` joins a micro-batch with what earlier ones folded into, None at
+    first; the result should be far smaller than the stream.  It is stored in
+    one of two folders of ``state`` in turn, so a batch that is repeated after a
+    failure finds what it started from.
+    """
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        known = spark.read.format(fmt).load(f"{state}/{(epoch_id - 1) % 2}") if epoch_id else None
+        fold(batch, known).write.format(fmt).mode("overwrite").save(f"{state}/{epoch_id % 2}")
+        report(spark.read.format(fmt).load(f"{state}/{epoch_id % 2}")).write.format(fmt).mode("overwrite").save(path)
+
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return _with_trigger(writer, trigger).start()
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a bounded (``available_now``) stream to finish; re-raise its failure."""
     if timeout_s is None:

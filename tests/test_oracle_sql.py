@@ -45,6 +45,7 @@ CASES = {
     "stream_hourly_averages": (streams.stream_hourly_averages, streams.STREAM_HOURLY_AVERAGES_SQL),
     "stream_label_signals": (streams.stream_label_signals, streams.STREAM_LABEL_SIGNALS_SQL),
     "stream_hourly_features": (streams.stream_hourly_features, streams.STREAM_HOURLY_FEATURES_SQL),
+    "stream_unique_messages": (streams.stream_unique_messages, streams.STREAM_UNIQUE_MESSAGES_SQL),
     "signal_report": (stored.signal_report, stored.SIGNAL_REPORT_SQL),
     "hourly_features_refresh": (stored.hourly_features_refresh, stored.HOURLY_FEATURES_REFRESH_SQL),
     "readings_write_by_date": (stored.readings_write_by_date, stored.READINGS_WRITE_BY_DATE_SQL),
