@@ -8,7 +8,8 @@ suffix of every benchmark item is searched in every shard.
 A suffix whose first words include one that no item uses can never match, so
 such positions are left out of the array; this loses nothing and keeps shards
 small.  Suffixes are sorted by their first ``WINDOW`` words, which is as deep
-as a search looks; longer verbatim matches are joined from overlapping ones.
+as a search looks.  From there a match is extended word by word, at one place
+of the item, so that text which repeats itself costs no more than other text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.words import plain_words, read_table, utf8
+from gustline.llm.words import agreement, plain_words, read_table, utf8
 
 # Consecutive words that count as a passage.
 WINDOW = 10
@@ -37,15 +38,17 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[str, bytes]]):
         self.ids: dict[bytes, int] = {}
-        passages: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
+        passages: dict[int, dict[bytes, dict[int, int]]] = {}
         self.items = [item for item, _ in items]
+        self.words = []
         for i, (_, text) in enumerate(items):
             words = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in plain_words(text)], ">u4")
+            self.words.append(words.astype(np.uint32))
             length = min(WINDOW, len(words))
             for start in range(len(words) - length + 1 if length else 0):
                 passage = words[start : start + length].tobytes()
-                passages.setdefault(length, {}).setdefault(passage, []).append((i, start))
-        # Passage length -> its distinct passages and the items that hold each.
+                passages.setdefault(length, {}).setdefault(passage, {}).setdefault(i, start)
+        # Passage length -> its distinct passages, and the items that hold each with its first place there.
         self.passages = {n: (list(found), list(found.values())) for n, found in passages.items()}
         self.shortest = min(passages, default=0)
 
@@ -66,7 +69,7 @@ class Benchmark:
         order = np.argsort(suffixes, kind="stable")
         return suffixes[order], places[order]
 
-    def search(self, suffixes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, int, list[tuple[int, int]]]]:
+    def search(self, suffixes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, int, dict[int, int]]]:
         """Where each benchmark passage occurs: places, length and the items that hold it."""
         for length, (passages, holders) in self.passages.items():
             low = np.searchsorted(suffixes, np.array(passages, f"S{4 * WINDOW}"))
@@ -77,7 +80,7 @@ class Benchmark:
 
 
 def _joined(found: np.ndarray) -> np.ndarray:
-    """Longest matches from overlapping ones: rows of (item, shift, start, end), merged along each diagonal."""
+    """Longer matches from overlapping ones: rows of (item, shift, start, end), merged along each diagonal."""
     found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 0]))]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1) | (found[1:, 2] > found[:-1, 2] + 1)
@@ -88,7 +91,7 @@ def _joined(found: np.ndarray) -> np.ndarray:
 
 
 def _matches(benchmark: Benchmark, texts: list[list[bytes]]) -> list[list[dict]]:
-    """The longest verbatim matches of each text of a shard."""
+    """The longest verbatim matches of each text of a shard, as few as cover all its passages."""
     lengths = np.array([len(words) for words in texts])
     ends = np.cumsum(lengths)
     number = benchmark.ids.get
@@ -98,14 +101,21 @@ def _matches(benchmark: Benchmark, texts: list[list[bytes]]) -> list[list[dict]]
     rows = [
         np.column_stack([np.full(len(at), item), at - start, at, at + length])
         for at, length, holders in benchmark.search(suffixes, places)
-        for item, start in holders
+        for item, start in holders.items()
     ]
-    if rows:
-        for item, shift, start, end in _joined(np.concatenate(rows)).tolist():
-            text = int(np.searchsorted(ends, start, side="right"))
-            begin = int(ends[text] - lengths[text])
-            out[text].append({"item_id": benchmark.items[item], "first_word": start - begin,
-                              "item_word": start - shift, "n_words": end - start})
+    if not rows:
+        return out
+    found = _joined(np.concatenate(rows))
+    last, reach = -1, 0
+    for item, shift, start, end in found[np.lexsort((found[:, 2], found[:, 0]))].tolist():
+        if item == last and end <= reach:
+            continue  # within the match before
+        text = int(np.searchsorted(ends, start, side="right"))
+        begin, own = int(ends[text] - lengths[text]), benchmark.words[item]
+        before = agreement(words[begin:start][::-1], own[: start - shift][::-1])
+        last, reach = item, end + agreement(words[end : ends[text]], own[end - shift :])
+        out[text].append({"item_id": benchmark.items[item], "first_word": start - before - begin,
+                          "item_word": start - before - shift, "n_words": reach - start + before})
     return out
 
 
@@ -138,10 +148,12 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", item:
                   text: str = "text") -> DataFrame:
     """Verbatim benchmark passages in every text: ``key``, ``n_words``, ``matches``.
 
-    A match is the longest run of words that a text shares with an item at
-    one place, of ``WINDOW`` words or more, or a whole item that is shorter.
-    It names the item, the first word in the text and in the item, and its
-    length.  Null and empty texts have no words.  Items without words match
+    A match is a run of words that a text shares with an item at one place and
+    that cannot be made longer, of ``WINDOW`` words or more, or a whole item that
+    is shorter.  It names the item, the first word in the text and in the item,
+    and its length.  Every passage of an item lies in one of its matches; where
+    text or item repeat themselves, not every pair of places is listed.  Null
+    and empty texts have no words.  Items without words match
     nothing.  A benchmark of several blocks gives one row per text and block.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -177,7 +189,8 @@ def contamination_report(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which ones.
 
     ``n_hit`` counts the words inside a shared passage; ``items_sha256`` is
-    the SHA-256 of the items' ids, sorted as text and joined by commas.
+    the SHA-256 of the items' ids, sorted as text and joined by commas.  Rows
+    that repeat a ``doc_id`` count as one document.
     """
     found = find_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
     whole = found.groupBy("doc_id").agg(

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.words import spaced_words, utf8
+from gustline.llm.words import agreement, spaced_words, utf8
 
 LEAST_PERIODS = 4
 LEAST_WORDS = 6
@@ -95,17 +95,6 @@ def squared_differences(blocks: np.ndarray, following: np.ndarray) -> np.ndarray
     return (squares % p + np.uint64(2) * (p - products)) % p
 
 
-def _agree(one: np.ndarray, two: np.ndarray) -> int:
-    """How many first words of two sequences are the same."""
-    done, step, most = 0, 64, min(len(one), len(two))
-    while done < most:
-        differ = one[done : min(done + step, most)] != two[done : min(done + step, most)]
-        if differ.any():
-            return done + int(differ.argmax())
-        done, step = done + len(differ), 2 * step
-    return most
-
-
 class Found:
     """The runs found so far, and which stretches they explain."""
 
@@ -128,10 +117,10 @@ class Found:
         for start, period in zip(starts[order].tolist(), periods[order].tolist()):
             if period == last and start + period + size <= end:
                 continue  # the run before holds this block too
-            right = _agree(words[start:], words[start + period :])
+            right = agreement(words[start:], words[start + period :])
             if right < size:
                 continue
-            left = _agree(words[:start][::-1], words[: start + period][::-1][: start])
+            left = agreement(words[:start][::-1], words[: start + period][::-1][: start])
             last, begin, end = period, start - left, start + period + right
             if end - begin >= max(LEAST_WORDS, LEAST_PERIODS * period):
                 self.periods.setdefault((begin, end), period)  # an earlier, smaller period stays

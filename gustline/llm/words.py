@@ -91,6 +91,17 @@ def shingle_hashes(text: bytes | None, size: int, letters: bytes = PLAIN) -> np.
     return total
 
 
+def agreement(one: np.ndarray, two: np.ndarray) -> int:
+    """How many first values of two sequences are the same."""
+    done, step, most = 0, 64, min(len(one), len(two))
+    while done < most:
+        differ = one[done : min(done + step, most)] != two[done : min(done + step, most)]
+        if differ.any():
+            return done + int(differ.argmax())
+        done, step = done + len(differ), 2 * step
+    return most
+
+
 def utf8(column: str) -> Column:
     """A text column as UTF-8 bytes, ready for the functions above."""
     return F.col(column).cast("string").cast("binary")

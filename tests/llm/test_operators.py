@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -192,8 +193,10 @@ def test_chat_layouts_give_the_same_turns(spark):
 
 
 def test_benchmark_passages_equal_a_plain_search(spark):
-    items = [(1, prose(30)), (2, prose(4)), (3, None), (4, "")]
+    draw = random.Random(8)
+    items = [(1, prose(30)), (2, prose(4)), (3, None), (4, ""), (5, "word " * 40), (6, "a b " * 12 + "a a " * 9), (7, "b a")]
     texts = [*ODD, prose(50), prose(9) + " " + items[0][1].upper()[:90] + "! " + prose(5), items[1][1], f"{items[1][1]} {items[1][1]}"]
+    texts += [" ".join(draw.choices(["a", "b", "a b a b a b", "a a a a a"], k=25)) for _ in range(30)]
     found = decontaminate.find_passages(documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"))
     for row in found.select("doc_id", "matches", decontaminate.covered_words(F.col("matches")).alias("hit")).collect():
         words, hit, held = plain_words((texts[row.doc_id] or "").encode()), set(), set()
@@ -205,6 +208,21 @@ def test_benchmark_passages_equal_a_plain_search(spark):
                 hit |= {k + j for k in at for j in range(size)}
                 held |= {str(item)} if at else set()
         assert row.hit == len(hit) and {m.item_id for m in row.matches} == held
+        for m in row.matches:
+            own = plain_words(dict(items)[int(m.item_id)].encode())
+            start, at, end, after = m.first_word, m.item_word, m.first_word + m.n_words, m.item_word + m.n_words
+            assert words[start:end] == own[at:after]
+            assert not (start and at and words[start - 1] == own[at - 1]) or len(own) < 10
+            assert words[end : end + 1] != own[after : after + 1] or after == len(own)
+
+
+def test_repetitive_texts_are_searched_in_little_memory():
+    item, text = b"again " * 20_000, [b"again"] * 100_000
+    tracemalloc.start()
+    found = decontaminate._matches(decontaminate.Benchmark([("1", item)]), [text])
+    assert tracemalloc.get_traced_memory()[1] < 300_000_000
+    tracemalloc.stop()
+    assert sum(m["n_words"] for m in found[0]) >= len(text) and len(found[0]) < 10
 
 
 def test_languages_and_toxicity_of_held_out_texts(spark):
