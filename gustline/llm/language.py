@@ -32,9 +32,10 @@ SMOOTHING = 0.5
 
 UNDETERMINED = "und"
 
-
-# Words whose probabilities a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Memory for words whose probabilities a worker remembers before it starts
+# afresh, and what a word takes besides its probabilities.
+REMEMBERED_BYTES = 100_000_000
+WORD_BYTES = 200
 
 
 class LanguageModel:
@@ -51,19 +52,26 @@ class LanguageModel:
     def _known(self) -> dict[bytes, int]:
         return {}
 
+    def _remember(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Log probabilities of all words of ``texts`` and earlier ones: (place in ``_known``, language)."""
+        known, languages = self._known, len(self.languages)
+        new = {word for words in texts for word in words if word not in known}
+        if not known or len(known) + len(new) > len(self._probs):
+            known.clear()
+            new = {word for words in texts for word in words}
+            self._probs = np.zeros((max(len(new), REMEMBERED_BYTES // (WORD_BYTES + 8 * languages)), languages))
+        start = len(known)
+        known.update(zip(new, range(start, start + len(new))))
+        self._probs[start : len(known)] = self._lattice.log_prob(list(new), self.scores)
+        return self._probs
+
     def log_probs(self, texts: list[list[bytes]]) -> np.ndarray:
         """Mean log probability of each text's words: (text, language)."""
-        known = self._known
-        if len(known) > REMEMBERED_WORDS or not known:
-            known.clear()
-            self._probs = np.zeros((0, len(self.languages)))
-        new = list({word for words in texts for word in words if word not in known})
-        known.update(zip(new, range(len(known), len(known) + len(new))))
-        self._probs = np.concatenate([self._probs, self._lattice.log_prob(new, self.scores)])
+        probs, known = self._remember(texts), self._known
         sizes = np.array([len(words) for words in texts], np.int64)
         places = np.fromiter((known[w] for words in texts for w in words), np.int64, int(sizes.sum()))
         rows = np.repeat(np.arange(len(texts)), sizes)
-        sums = [np.bincount(rows, column[places], len(texts)) for column in self._probs.T]
+        sums = [np.bincount(rows, column[places], len(texts)) for column in probs.T]
         return np.column_stack(sums) / np.maximum(sizes, 1)[:, None]
 
 
@@ -107,7 +115,8 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
     ``score`` is the language's share of the texts' mean word probability
     among all languages.  Null texts and texts without a letter give ``und``
-    with score 0, as does any text if the model knows no language.
+    with score 0, as does any text if the model knows no language.  Of equally
+    likely languages the first by name is given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -5,8 +5,10 @@ over each word: every piece found at some position is an edge.  The forward
 recursion adds, in log space, the probabilities of all paths through it.  Any
 single byte is a piece, so every word has at least one path.
 
-Words of equal length are handled together as a byte matrix, so the recursion
-runs over positions, not over words.
+Words of similar length are handled together as a byte matrix, so the recursion
+runs over positions, not over words, and each word is read off at its own end.
+This keeps scripts without spaces, where a sentence is one long word, as fast
+as others.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Words handled at once; bounds the memory of one lattice block.
 BLOCK_BYTES = 400_000
 
+# Words of a block differ in length by this factor at most, unless there are
+# fewer than so many.
+LENGTH_SPREAD = 1.25
+LEAST_WORDS = 256
+
 
 def read_pieces(folder: str | None = None, file: str = VOCABULARY_FILE) -> list[bytes]:
     """Distinct lower-case pieces of a rank file, most frequent first.
@@ -42,14 +49,6 @@ def rank_scores(n_pieces: int) -> np.ndarray:
     return np.log(weight / weight.sum())
 
 
-def log_add(terms: np.ndarray) -> np.ndarray:
-    """log(sum(exp(terms))) over the first axis, with -inf for no path."""
-    top = terms.max(axis=0)
-    top = np.where(np.isfinite(top), top, 0.0)
-    with np.errstate(divide="ignore"):
-        return np.log(np.exp(terms - top).sum(axis=0)) + top
-
-
 class Edges(NamedTuple):
     """The places of all pieces of one length, in order of their starts."""
 
@@ -103,16 +102,20 @@ class Lattice:
             places, nodes = places[more], nodes[more]
         return found
 
-    def blocks(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of words of one length, with their byte matrix."""
+    def blocks(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Positions of words of similar length, their lengths, and their byte matrix filled up with zeros."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        for length in np.unique(lengths[lengths > 0]):
-            own = np.flatnonzero(lengths == length)
-            step = max(1, BLOCK_BYTES // int(length))
-            for start in range(0, len(own), step):
-                part = own[start : start + step]
-                joined = b"".join(words[i] for i in part)
-                yield part, np.frombuffer(joined, np.uint8).reshape(len(part), length)
+        order = np.argsort(lengths, kind="stable")
+        start, lengths = int(np.searchsorted(lengths[order], 1)), lengths[order]
+        while start < len(order):
+            end = max(int(np.searchsorted(lengths, lengths[start] * LENGTH_SPREAD, side="right")), min(start + LEAST_WORDS, len(order)))
+            while end > start + 1 and lengths[end - 1] * (end - start) > BLOCK_BYTES:
+                end = max(start + 1, min(end - 1, start + BLOCK_BYTES // int(lengths[end - 1])))
+            own, sizes = order[start:end], lengths[start:end]
+            chars = np.zeros((len(own), int(sizes[-1])), np.uint8)
+            chars[np.arange(chars.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(words[i] for i in own), np.uint8)
+            yield own, sizes, chars
+            start = end
 
     @staticmethod
     def _forward(edges: list[Edges], scores: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -135,8 +138,8 @@ class Lattice:
         ``scores`` holds log probabilities, (piece, model).  Empty words give 0.
         """
         out = np.zeros((len(words), scores.shape[1]))
-        for own, chars in self.blocks(words):
-            out[own] = self._forward(self.edges(chars), scores, chars.shape)[-1]
+        for own, sizes, chars in self.blocks(words):
+            out[own] = self._forward(self.edges(chars), scores, chars.shape)[sizes, np.arange(len(own))]
         return out
 
     def expected_counts(self, words: list[bytes], weights: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -145,11 +148,11 @@ class Lattice:
         ``weights`` says how often each word occurs for each model.
         """
         out = np.zeros((self.n_pieces, scores.shape[1]))
-        for own, chars in self.blocks(words):
+        for own, sizes, chars in self.blocks(words):
             length, edges = chars.shape[1], self.edges(chars)
             reach = self._forward(edges, scores, chars.shape)
             leave = np.full_like(reach, -np.inf)
-            leave[length] = 0
+            leave[sizes, np.arange(len(own))] = 0
             for start in range(length - 1, -1, -1):
                 for found in edges:
                     if start + found.length <= length:
@@ -157,7 +160,7 @@ class Lattice:
                         if len(rows):
                             path = leave[start + found.length, rows] + scores[pieces]
                             leave[start, rows] = np.logaddexp(leave[start, rows], path)
-            total = reach[length]
+            total = reach[sizes, np.arange(len(own))]
             for found in edges:
                 starts = np.repeat(np.arange(length + 1)[:-1], np.diff(found.starts))
                 path = reach[starts, found.rows] + scores[found.pieces] + leave[starts + found.length, found.rows]

@@ -1,10 +1,9 @@
 """Log probability of texts, summed over all segmentations of their words.
 
-A word can be written as one known word or as a chain of vocabulary pieces, in
-any of its segmentations.  Its probability is the sum over all these paths:
-known words weigh as often as they occur in the training texts, pieces as
-often as the distinct training words use them.  The weight of the piece paths is the share
-of training words seen only once, which estimates how often new words come.
+Every word is a chain of vocabulary pieces, closed by an end, and its
+probability is the sum over all its segmentations.  The pieces weigh as often
+as the training texts use them.  A text's probability is the product over its
+words and one empty word, which ends it.
 
 Word counts cover all training texts and stay distributed.  Words so frequent
 that only a bounded number of them can exist are looked up in memory; the
@@ -22,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.lattice import Lattice, log_add, rank_scores, read_pieces
+from gustline.llm.lattice import Lattice, rank_scores, read_pieces
 from gustline.llm.words import fold_of, read_table, spaced_words, utf8
 from gustline.workspace import stable
 
@@ -48,7 +47,6 @@ LOT_WORDS = 100_000
 class Totals(NamedTuple):
     tokens: int
     distinct: int
-    once: int
 
     def base(self, count: Column) -> Column:
         """log10 of a word's share of the training words, smoothed."""
@@ -95,11 +93,10 @@ def _lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_pieces(words: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> np.ndarray:
     """Log probability of each piece, and of the end of a word after it.
 
-    Every distinct word counts once, because the pieces have to spell words
-    that were never seen.  Starting from the vocabulary's order, each round
-    counts the pieces' uses in every word, over all segmentations under the
-    last round's probabilities.  ``words`` is read once a round, so it should
-    be stored.
+    ``words`` has every training word and its occurrences ``n``.  Starting from
+    the vocabulary's order, each round counts the pieces' uses in every word,
+    over all segmentations under the last round's probabilities.  ``words`` is
+    read once a round, so it should be stored.
     """
     spark, scores = words.sparkSession, rank_scores(len(pieces))
     shared = spark.sparkContext.broadcast(Lattice(pieces))
@@ -108,10 +105,10 @@ def fit_pieces(words: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> n
         def use(batches: Iterator[pd.DataFrame], scores=scores) -> Iterator[pd.DataFrame]:
             lattice = shared.value
             for batch in _lots(batches):
-                uses = lattice.expected_counts(list(batch["word"]), np.ones((len(batch), 1)), scores[:lattice.n_pieces, None])[:, 0]
-                yield pd.DataFrame({"piece": [*np.flatnonzero(uses), len(uses)], "uses": [*uses[uses > 0], len(batch)]})
+                uses = lattice.expected_counts(list(batch["word"]), batch[["n"]].to_numpy(float), scores[:lattice.n_pieces, None])[:, 0]
+                yield pd.DataFrame({"piece": [*np.flatnonzero(uses), len(uses)], "uses": [*uses[uses > 0], batch["n"].sum()]})
 
-        rows = words.select("word").mapInPandas(use, "piece int, uses double")
+        rows = words.select("word", "n").mapInPandas(use, "piece int, uses double")
         uses = rows.groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
         counts = np.full(len(pieces) + 1, SMOOTHING)
         counts[uses["piece"]] += uses["uses"]
@@ -124,14 +121,11 @@ def score_words(counts: DataFrame, totals: Totals, folder: str | None = None) ->
     vocabulary = read_pieces(folder)
     shared = counts.sparkSession.sparkContext.broadcast(Lattice(vocabulary))
     pieces = fit_pieces(counts.where("n > 0"), vocabulary)
-    new = min(0.5, max(totals.once, 1) / max(totals.tokens, 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _lots(batches):
-            spelt = shared.value.log_prob(list(batch["word"]), pieces[:-1, None])[:, 0] + pieces[-1] + np.log(new)
-            with np.errstate(divide="ignore"):
-                known = np.log(batch["n"].to_numpy(float) / max(totals.tokens, 1)) + np.log1p(-new)
-            yield batch.assign(score=log_add(np.stack([spelt, known])) / np.log(10))
+            spelt = shared.value.log_prob(list(batch["word"]), pieces[:-1, None])[:, 0] + pieces[-1]
+            yield batch.assign(score=spelt / np.log(10))
 
     return counts.mapInPandas(score, "word binary, n bigint, score double").withColumn("base", totals.base(F.col("n")))
 
@@ -177,16 +171,17 @@ def score_texts(docs: DataFrame, words: DataFrame, totals: Totals) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
-    """Log10 probability of every document under words and pieces of the training ones.
+    """Log10 probability of every document, over all segmentations into pieces.
 
     ``base_score`` uses smoothed word counts alone.  ``held_out`` documents
     were not learnt from; ``n_known`` words of a text occur in training.  A
-    null or empty text is scored for its end alone.
+    null or empty text is scored for its end alone.  Rows that repeat a
+    ``doc_id`` count as one text, with their words added up.
     """
     docs = read_table(spark, tables, "documents")
     counts = stable(count_words(docs))
     totals = Totals(*counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first())
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first())
     scored = score_texts(docs, stable(score_words(counts, totals)), totals)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",

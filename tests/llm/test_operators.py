@@ -70,15 +70,49 @@ def test_vocabulary_keeps_its_long_pieces():
 def test_every_round_of_fitting_reads_every_word(spark):
     pieces = [b"12", b"345", b"99", *[bytes([i]) for i in range(256)]]
     words, whole = [b"%d" % i for i in range(110_000)], lattice.Lattice(pieces)
-    scores = lattice.rank_scores(len(pieces))
+    scores, occurs = lattice.rank_scores(len(pieces)), np.arange(len(words)) % 5 + 1.0
     for _ in range(3):
-        uses = whole.expected_counts(words, np.ones((len(words), 1)), scores[:len(pieces), None])[:, 0]
-        counts = np.append(uses, len(words)) + likelihood.SMOOTHING
+        uses = whole.expected_counts(words, occurs[:, None], scores[:len(pieces), None])[:, 0]
+        counts = np.append(uses, occurs.sum()) + likelihood.SMOOTHING
         scores = np.log(counts / counts.sum())
-    table = spark.range(len(words)).select(F.col("id").cast("string").cast("binary").alias("word"))
+    table = spark.range(len(words)).select(
+        F.col("id").cast("string").cast("binary").alias("word"), (F.col("id") % 5 + 1).alias("n"))
     assert np.allclose(likelihood.fit_pieces(table, pieces, rounds=3), scores, rtol=0, atol=1e-9)
 
 
+def test_words_of_many_lengths_share_a_block(monkeypatch):
+    """Filling shorter words up changes neither probabilities nor uses."""
+    draw, pieces = random.Random(2), [b"ab", b"aba", b"ba", "日本".encode(), *[bytes([i]) for i in range(256)]]
+    words = ["".join(draw.choices("ab日本\0", k=draw.randrange(60))).encode() for _ in range(300)]
+    scores, weights = lattice.rank_scores(len(pieces))[:, None], np.arange(1.0, 301)[:, None]
+    together = lattice.Lattice(pieces)
+    one_by_one = [together.log_prob([word], scores)[0, 0] for word in words]
+    assert np.allclose(together.log_prob(words, scores)[:, 0], one_by_one, rtol=1e-12)
+    uses = sum(together.expected_counts([word], weights[i : i + 1], scores) for i, word in enumerate(words))
+    assert np.allclose(together.expected_counts(words, weights, scores), uses)
+    monkeypatch.setattr(lattice, "BLOCK_BYTES", 500)
+    assert np.allclose(together.log_prob(words, scores)[:, 0], one_by_one, rtol=1e-12)
+
+
+def test_score_sums_all_segmentations(spark, tmp_path, monkeypatch):
+    """The score of short texts equals a sum over every way to cut their words."""
+    pieces = [b"ab", b"ba", b"aba", *[bytes([i]) for i in range(256)]]
+    monkeypatch.setattr(likelihood, "read_pieces", lambda folder: pieces)
+    texts = ["ab aba", "Ba b", "abab bab a", None, "ba ab", "c ab", "aba aba", "b", "a b", "ab", "bab", "abba"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = Counter(w for i, t in enumerate(texts) if fold_of(i, 10) for w in [*(t or "").lower().encode().split(), b""])
+    table = spark.createDataFrame(list(counts.items()), "word binary, n long")
+    scores = likelihood.fit_pieces(table, pieces)
+    weight = dict(zip(pieces, np.exp(scores)))
+
+    def total(word):
+        return sum(weight[word[:k]] * total(word[k:]) for k in range(1, len(word) + 1) if word[:k] in weight) if word else np.exp(scores[-1])
+
+    for row in likelihood.text_likelihoods(spark, str(tmp_path)).collect():
+        words = [*(texts[row.doc_id] or "").lower().encode().split(), b""]
+        assert row.score == pytest.approx(sum(np.log10(total(word)) for word in words))
+
+
 def test_likelihood_counts_and_base_scores(spark, tmp_path):
     texts = [*ODD, *[prose(40) for _ in range(60)]]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
