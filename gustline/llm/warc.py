@@ -12,17 +12,25 @@ capture gets a revisit record, which refers to the one that has the payload.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Records in one file.  A file is parsed in one piece, so this bounds memory.
+from gustline.llm.set_join import BROADCAST_IDS
+from gustline.workspace import stable
+
+# Records in one file.
 RECORDS_PER_FILE = 2000
 
+# Payload bytes, and records, that a reader gathers before it passes them on.
+BATCH_BYTES = 16_000_000
+BATCH_RECORDS = 2000
+
 _LINE, _RECORD_END = "\r\n", "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -45,9 +53,12 @@ def mark_revisits(captures: DataFrame) -> DataFrame:
     stores it; its own ``first_id`` is null.
     """
     digested = captures.withColumn("payload_digest", sha1_base32(F.col("payload")))
-    repeated = digested.groupBy("payload_digest").agg(F.min("capture_id").alias("first_id"), F.count("*").alias("n"))
-    joined = digested.join(repeated.where("n > 1").drop("n"), "payload_digest", "left")
-    return joined.withColumn("first_id", F.when(F.col("first_id") != F.col("capture_id"), F.col("first_id")))
+    names = digested.select("capture_id", "payload_digest")
+    first = names.groupBy("payload_digest").agg(F.min("capture_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    # Payloads stay where they are, or move by their own id: copies of one page do not meet.
+    revisits = stable(names.join(first, "payload_digest").where("capture_id != first_id").select("capture_id", "first_id").distinct())
+    small = revisits.count() <= BROADCAST_IDS
+    return digested.join(F.broadcast(revisits) if small else revisits, "capture_id", "left")
 
 
 def _record(kind: str, headers: dict[str, Column], block: Column) -> Column:
@@ -61,8 +72,8 @@ def _record(kind: str, headers: dict[str, Column], block: Column) -> Column:
 def to_records(captures: DataFrame) -> DataFrame:
     """The WARC records of every capture, three per row, in column ``value``.
 
-    ``captures`` has ``capture_id``, ``url``, ``date``, ``payload`` (binary)
-    and ``metadata`` (a map).  Null payloads count as empty.
+    ``captures`` has ``capture_id``, which names one capture, ``url``, ``date``,
+    ``payload`` (binary) and ``metadata`` (a map).  Null payloads count as empty.
     """
     marked = mark_revisits(captures.withColumn("payload", F.coalesce("payload", F.lit(b""))))
 
@@ -108,38 +119,74 @@ def _headers(head: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("utf-8", "replace"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
-def parse_records(content: bytes) -> Iterator[tuple]:
-    """The records of one WARC file, plain or gzipped, as rows of ``RECORD``.
+def parse_records(chunks: Iterable[bytes]) -> Iterator[tuple]:
+    """The records of one WARC file as rows of ``RECORD``.
 
+    ``chunks`` are the pieces of the file between empty lines, in order.
     Lengths come from the records' headers, so payloads may hold anything.
     """
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = 0
-    while (start := content.find(b"WARC/", at)) >= 0:
-        block = content.index(b"\r\n\r\n", start) + 4
-        headers = _headers(content[start : block - 4])
-        at = block + int(headers["content-length"])
-        http, payload, kind = b"", content[block:at], headers.get("warc-type")
-        if kind in ("response", "revisit", "request"):
-            http, _, payload = payload.partition(b"\r\n\r\n")
-        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if kind == "revisit":  # the payload is elsewhere; its headers are here
-            size, digest = int(_headers(http).get("content-length", 0)), headers.get("warc-payload-digest", "").rpartition(":")[2]
-        yield (headers.get("warc-record-id"), kind, headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
-               headers.get("warc-target-uri"), headers.get("warc-date"), http.decode("utf-8", "replace"), payload, size, digest)
+    end = _RECORD_END.encode()
+    chunks, rest = iter(chunks), b""
+    while True:
+        while not (head := rest.lstrip(b"\r\n")).startswith(b"WARC/"):
+            rest = next(chunks, None)
+            if rest is None:
+                return
+        headers = _headers(head)
+        size = int(headers["content-length"])
+        parts, held = [], -len(end)
+        while held < size and (part := next(chunks, None)) is not None:
+            parts.append(part)
+            held += len(end) + len(part)
+        block = end.join(parts)
+        # Only empty lines can be missing at the end of a file.
+        yield _row(headers, block[:size] + end * ((size - len(block)) // len(end)) if len(block) < size else block[:size])
+        rest = block[size:]
+
+
+def _row(headers: dict[str, str], block: bytes) -> tuple:
+    http, payload, kind = b"", block, headers.get("warc-type")
+    if kind in ("response", "revisit", "request"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if kind == "revisit":  # the payload is elsewhere; its headers are here
+        size, digest = int(_headers(http).get("content-length", 0)), headers.get("warc-payload-digest", "").rpartition(":")[2]
+    return (headers.get("warc-record-id"), kind, headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
+            headers.get("warc-target-uri"), headers.get("warc-date"), http.decode("utf-8", "replace"), payload, size, digest)
+
+
+def _gathered(records: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+    """Rows of ``RECORD`` in frames of bounded size."""
+    names, held, size = [field.split()[0] for field in RECORD.split(", ")], [], 0
+    for record in records:
+        held.append(record)
+        size += len(record[names.index("payload")])
+        if size >= BATCH_BYTES or len(held) >= BATCH_RECORDS:
+            yield pd.DataFrame(held, columns=names)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=names)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the WARC files in ``path``, with columns ``RECORD``."""
-    names = [field.split()[0] for field in RECORD.split(", ")]
+    """Every record of the WARC files in ``path``, with columns ``RECORD``.
+
+    Gzipped files, in one piece or with one member per record, are unpacked
+    and read as a stream, so an archive may be larger than a worker's memory.
+    Files that are not gzipped have to fit.
+    """
+    def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(batch["file"], batch["chunk"]))
+        yield from _gathered(record for _, own in groupby(rows, key=itemgetter(0)) for record in parse_records(chunk for _, chunk in own))
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                yield pd.DataFrame(parse_records(content), columns=names)
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _gathered(record for batch in batches for content in batch["content"]
+                             for record in parse_records(content.split(_RECORD_END.encode())))
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parse, RECORD)
+    chunks = spark.read.option("pathGlobFilter", "*.gz").option("lineSep", _RECORD_END).text(path)
+    packed = chunks.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("chunk"))
+    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*[^z]").load(path).select("content")
+    return packed.mapInPandas(stream, RECORD).unionAll(plain.mapInPandas(whole, RECORD))
 
 
 def assemble(records: DataFrame) -> DataFrame:
@@ -166,9 +213,11 @@ def capture_report(spark: SparkSession, path: str) -> DataFrame:
     """
     number = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"capture-id: (-?\d+)", 1).cast("long")
     captures = assemble(read_warc(spark, path)).select(
-        number.alias("capture_id"), "response.record_id", "response.refers_to", "response.type",
-        "response.payload_bytes", "response.payload_digest")
+        number.alias("capture_id"), "response.record_id", "response.type", "response.payload_bytes", "response.payload_digest",
+        # A stored payload's record stands for itself, so that these do not all meet in one task.
+        F.coalesce("response.refers_to", "response.record_id").alias("stored_in"))
     stored = captures.where("type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("capture_id").alias("first_id"))
-    return captures.join(stored, "refers_to", "left").select(
-        "capture_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("first_id").alias("refers_to"))
+        F.col("record_id").alias("stored_in"), F.col("capture_id").alias("first_id"))
+    return captures.join(stored, "stored_in", "left").select(
+        "capture_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.when(F.col("type") == "revisit", F.col("first_id")).alias("refers_to"))

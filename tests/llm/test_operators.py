@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -291,6 +292,22 @@ def test_archives_return_every_capture(spark, tmp_path):
         data = payload or b""
         assert (found[i].payload_bytes, found[i].payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
     assert [found[i].refers_to for i in range(5)] == [None, None, 1, 0, None]
+    assert warc.capture_report(spark, str(tmp_path / "warc")).where("false").count() == 0
+    warc.write_warc(captures.where("false"), str(tmp_path / "none"))
+    assert warc.capture_report(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """One gzip member per record, one for all, and plain files give the same records."""
+    blocks = [b"", b"\r\n", b"\r\n\r\n", b"a\r\n\r\n\r\nb\r\n", b"\xff\x00WARC/1.0\r\n\r\n", b"\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\nxyz", b"end\r\n\r\n"]
+    records = [b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (i, len(b), b)
+               for i, b in enumerate(blocks)]
+    for name, data in {"members.warc.gz": b"".join(map(gzip.compress, records)), "whole.warc.gz": gzip.compress(b"".join(records)),
+                       "plain.warc": b"".join(records)}.items():
+        (tmp_path / name).write_bytes(data)
+        found = warc.read_warc(spark, str(tmp_path / name)).collect()
+        assert sorted((r.record_id, bytes(r.payload)) for r in found) == [(f"<{i}>", b) for i, b in enumerate(blocks)]
+    assert warc.read_warc(spark, str(tmp_path)).count() == 3 * len(blocks)
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD, prose(80), prose(80)]])
