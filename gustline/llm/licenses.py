@@ -35,11 +35,40 @@ PHRASES = (
 # Further notices, which only add labels.
 OTHER_NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose", 6),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
+    Notice("apache-2", "licensed under the apache license", 3),
     Notice("gpl", "gnu general public license", 2),
+    Notice("lgpl", "gnu lesser general public license", 3),
+    Notice("agpl", "gnu affero general public license", 3),
     Notice("mpl-2", "mozilla public license version 2", 3),
+    Notice("epl", "eclipse public license", 2),
+    Notice("artistic", "the artistic license", 2),
+    Notice("bsl-1", "boost software license", 2),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", 6),
+    Notice("ofl", "sil open font license", 2),
+    Notice("cc0", "creative commons zero", 1),
+    Notice("cc0", "cc0 1 0 universal", 0),
+    Notice("cc-by", "creative commons attribution 4 0", 1),
+    Notice("cc-by", "creative commons attribution 3 0", 1),
+    Notice("cc-by", "creative commons attribution license", 2),
+    Notice("cc-by-sa", "creative commons attribution sharealike", 3),
+    Notice("cc-by-sa", "cc by sa", 0),
+    Notice("cc-by-nd", "creative commons attribution noderivatives", 3),
+    Notice("cc-by-nd", "cc by nd", 0),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 4),
-    Notice("all-rights-reserved", "all rights reserved", 1),
+)
+
+# Labels of common SPDX identifiers.
+SPDX = {
+    "MIT": "mit", "ISC": "isc", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "0BSD": "bsd",
+    "GPL-2.0": "gpl", "GPL-3.0": "gpl", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "AGPL-3.0": "agpl",
+    "MPL-2.0": "mpl-2", "EPL-2.0": "epl", "BSL-1.0": "bsl-1", "Artistic-2.0": "artistic", "Unlicense": "unlicense",
+    "OFL-1.1": "ofl", "CC0-1.0": "cc0", "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-ND-4.0": "cc-by-nd",
+    "CC-BY-NC-4.0": "cc-by-nc",
+}
+SPDX_NOTICES = tuple(
+    Notice(label, b" ".join(plain_words(f"SPDX-License-Identifier: {name}".encode())).decode(), 0) for name, label in SPDX.items()
 )
 
 FOUND = "array<struct<label: string, first_word: bigint, last_word: bigint, edits: int, phrase: boolean>>"
@@ -48,7 +77,7 @@ FOUND = "array<struct<label: string, first_word: bigint, last_word: bigint, edit
 class NoticeFinder:
     """Finds notices among a text's words, joined and enclosed by single spaces."""
 
-    def __init__(self, notices: tuple[Notice, ...] = PHRASES + OTHER_NOTICES):
+    def __init__(self, notices: tuple[Notice, ...] = PHRASES + OTHER_NOTICES + SPDX_NOTICES):
         self.notices = notices
         self.phrases = [notice.words.encode() for notice in notices]
         # Seed -> the notices it may belong to.

@@ -1,8 +1,10 @@
 """Line-first cleaning of texts.
 
 Each line is judged on its own: lines made of symbols or shouting, navigation
-menus and page boilerplate go.  A text that loses too much of itself this way
-is rejected, as is one that is too short or mostly repeats itself.
+menus and page boilerplate go.  So do lines that break off with an ellipsis,
+where a page lists many such teasers; in other texts they are speech or prose.
+A text that loses too much of itself this way is rejected, as is one that is
+too short or mostly repeats itself.
 
 Everything here is built-in Spark SQL, so rows never leave the JVM.
 """
@@ -32,11 +34,25 @@ MOST_SYMBOLS = 0.1
 LEAST_MARKS = 3
 MENU_SEPARATORS = 0.3
 
-# Phrases of page furniture; a short line that holds one is boilerplate.
+# Share of a text's lines that break off before these count as teasers.
+MOST_BROKEN_OFF = 0.3
+ELLIPSIS = r"(\.\.\.|…)[ \t-\r]*$"
+
+# Phrases of page furniture in English, French, German and Spanish; a short line
+# that holds one is boilerplate.
 BOILERPLATE = (
     "accept all cookies", "all rights reserved", "click here to", "enable javascript",
     "privacy policy", "sign up for our newsletter", "subscribe to our newsletter",
     "terms of service", "terms of use", "this site uses cookies",
+    "accepter tous les cookies", "tous droits réservés", "cliquez ici pour", "activer javascript",
+    "politique de confidentialité", "abonnez-vous à notre newsletter", "mentions légales",
+    "conditions d'utilisation", "conditions générales d'utilisation", "ce site utilise des cookies",
+    "alle cookies akzeptieren", "alle rechte vorbehalten", "klicken sie hier", "aktivieren sie javascript",
+    "datenschutzerklärung", "newsletter abonnieren", "allgemeine geschäftsbedingungen",
+    "nutzungsbedingungen", "diese website verwendet cookies", "diese seite verwendet cookies",
+    "aceptar todas las cookies", "todos los derechos reservados", "haga clic aquí", "habilite javascript",
+    "política de privacidad", "suscríbase a nuestro boletín", "aviso legal",
+    "términos de uso", "condiciones de uso", "este sitio utiliza cookies",
 )
 BOILERPLATE_CHARS = 200
 
@@ -74,19 +90,23 @@ def covered_words(places: Column) -> Column:
 
 def any_phrase(text: Column) -> Column:
     """Whether a text holds a phrase of page furniture."""
-    plain, found = F.lower(text), F.lit(False)
-    for phrase in BOILERPLATE:
-        found = found | plain.contains(phrase)
-    return found
+    def search(plain: Column) -> Column:
+        found = F.lit(False)
+        for phrase in BOILERPLATE:
+            found = found | plain.contains(phrase)
+        return found
+
+    return F.exists(F.array(F.lower(text)), search)  # lower-cased once
 
 
-def bad_line(line: Column) -> Column:
-    """True for lines of symbols, menus and page boilerplate."""
+def bad_line(line: Column, teasers: Column) -> Column:
+    """True for lines of symbols, menus and page boilerplate, and with ``teasers`` for lines that break off."""
     marks, menu = F.regexp_count(line, F.lit(MARKS)), F.regexp_count(line, F.lit("[|>]"))
     return (
         ((marks >= LEAST_MARKS) & (marks > visible_chars(line) * MOST_SYMBOLS))
         | ((menu >= 2) & (menu > F.size(words_of(line)) * MENU_SEPARATORS))
         | ((F.length(line) <= BOILERPLATE_CHARS) & any_phrase(line))
+        | (teasers & line.rlike(ELLIPSIS))
     )
 
 
@@ -102,10 +122,14 @@ def judge(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFra
     split = texts.select(
         "*", words_of(F.col("whole")).alias("words"), F.split("whole", "\n", -1).alias("lines"),
         (F.col("whole").rlike(MARKS) | any_phrase(F.col("whole"))).alias("suspect"),
+        (F.col("whole").contains("...") | F.col("whole").contains("…")).alias("ellipses"),
     )
     sorted_windows = split.select("*", windows_of(F.col("words")).alias("windows"))
     placed = sorted_windows.select("*", repeated_places(F.col("windows")).alias("places"))
     with_word = F.filter("lines", lambda line: line.rlike(r"[^ \t-\r]"))
+    broken_off = F.size(F.filter("lines", lambda line: line.rlike(ELLIPSIS)))
+    placed = placed.withColumn("teasers", F.when(
+        F.col("ellipses"), broken_off > MOST_BROKEN_OFF * F.size(with_word)).otherwise(False))
     measured = placed.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
@@ -113,13 +137,13 @@ def judge(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFra
         F.regexp_count("whole", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.transform(F.array(with_word), lambda own: F.size(own) - F.size(F.array_distinct(own)))[0].cast("long").alias("n_dup_lines"),
         covered_words(F.col("places")).alias("n_repeat_words"),
-        "whole", "lines",
-        F.when(F.col("suspect"), F.filter("lines", bad_line)).otherwise(F.array().cast("array<string>")).alias("bad"),
+        "whole", "lines", "teasers",
+        F.when(F.col("suspect") | F.col("teasers"), F.filter("lines", lambda line: bad_line(line, F.col("teasers")))).otherwise(F.array().cast("array<string>")).alias("bad"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     lost = visible_chars(F.array_join("bad", " ")) > MOST_LOST * F.col("word_chars")
     cleaned = F.when(F.size("bad") == 0, F.col("whole")).otherwise(
-        F.array_join(F.filter("lines", lambda line: ~bad_line(line)), "\n"))
+        F.array_join(F.filter("lines", lambda line: ~bad_line(line, F.col("teasers"))), "\n"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = measured.select(
         "row", F.struct(*measures, cleaned.alias("cleaned"), failed.alias("base_failed"), (~failed & ~lost).alias("kept")).alias("verdict")

@@ -181,6 +181,41 @@ def test_licences_exact_and_misspelt(spark):
     assert places[-3:] == [[("mit", 0, True), ("mit", 4, True)], [("mit", 0, False)], [("cc-by-nc", 4, True), ("cc-by-nc", 7, True)]]
 
 
+def edits(one, two):
+    """Letters to add, drop or change to turn one text into the other."""
+    row = list(range(len(two) + 1))
+    for i, a in enumerate(one, 1):
+        row, before = [i], row
+        for j, b in enumerate(two, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_licences_equal_a_search_of_every_place():
+    """A notice is found exactly where some run of words is within its edits."""
+    draw, finder = random.Random(6), licenses.NoticeFinder()
+    for _ in range(120):
+        notice = draw.choice(finder.notices)
+        text = list(notice.words)
+        for _ in range(draw.randrange(notice.edits + 3)):
+            text[draw.randrange(len(text))] = draw.choice(["", "x", "e", "ee"])
+        words = ["by", *"".join(text).split(), "to", "the"]
+        own = finder.notices.index(notice)
+        runs = [" ".join(words[i:j]) for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+        expected = any(edits(run, notice.words) <= notice.edits for run in runs if abs(len(run) - len(notice.words)) <= notice.edits)
+        alone = licenses.NoticeFinder((finder.notices[own],)).find([w.encode() for w in words])
+        assert bool(alone) == expected, (notice, words)
+
+
+def test_licence_names_and_identifiers(spark):
+    texts = {"SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl"}, "// SPDX-License-Identifier: 0BSD": {"bsd"},
+             "the GNU Afero General Public License": {"agpl"}, "Creative Commons Attribution-NonCommercial 4.0": {"cc-by-nc"},
+             "a Creative Commons Attribution 4.0 licence": {"cc-by"}, "CC BY-SA 4.0": {"cc-by-sa"},
+             "The public may license boost pumps. All rights reserved by the software people of Eclipse Bay.": set()}
+    rows = licenses.scan_licenses(documents(spark, list(texts))).collect()
+    assert {list(texts)[r.doc_id]: {n.label for n in r.notices} for r in rows} == texts
+
+
 def test_misspelt_licences_close_together():
     words = b"under teh mit license and under the mit licence".split()
     found = licenses.NoticeFinder().find(words)
@@ -193,6 +228,19 @@ def test_short_lines_keep_their_marks(spark):
     assert cleaned == text.rpartition("\n")[0]
 
 
+def test_boilerplate_in_four_languages_and_teasers(spark):
+    """Page furniture and lists of teasers go; speech that breaks off and long lines stay."""
+    body = prose(60)
+    furniture = ["Tous droits réservés.", "Zur Datenschutzerklärung", "Lea el AVISO LEGAL", "Accept all cookies"]
+    speech = ["Well, I thought ...", "The policy of privacy was new.", f"{prose(60)} privacy policy {prose(20)}", "Nothing more."]
+    teasers = [f"{prose(6)} …" for _ in range(3)]
+    rows = documents(spark, ["\n".join([body, *furniture, *speech]), "\n".join([body, *teasers]), "\n".join(teasers * 9)])
+    found = {r.doc_id: r.quality for r in quality.judge(rows).collect()}
+    assert found[0].cleaned == "\n".join([body, *speech]) and found[0].kept
+    assert found[1].cleaned == body and found[1].kept
+    assert found[2].cleaned == "" and not found[2].kept
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     texts = [*ODD, prose(80), "\n".join([prose(8)] * 9), "\n".join("one### two&&& three***" for _ in range(30)),
              prose(60) + "\nHome | About | Contact | Help"]
