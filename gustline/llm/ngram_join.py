@@ -120,8 +120,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     cut = stable(texts.mapInPandas(_cut, "doc_id bigint, n_shingles bigint, copy binary, marks array<bigint>"))
     originals = cut.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.any_value("n_shingles").alias("size"))
-    marked = cut.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.any_value("marks").alias("marks"))
-    places = shared_buckets(marked.select("doc", F.explode("marks").alias("bucket")), originals)
+    copies = stable(cut.join(originals, "copy").where("doc_id != doc").select("doc_id").distinct())
+    marks = only(cut.select("doc_id", "marks"), copies, "doc_id", "left_anti")
+    places = shared_buckets(marks.select(F.col("doc_id").alias("doc"), F.explode("marks").alias("bucket")), originals)
     involved = stable(places.select(F.col("doc").alias("doc_id")).distinct())
     once = only(texts, involved, "doc_id").groupBy("doc_id").agg(F.min("data").alias("data"))
     sets = stable(once.mapInPandas(_sets, SET_COLUMNS))

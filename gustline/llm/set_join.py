@@ -41,10 +41,10 @@ def fragments(items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield number, part.view(np.int64)
 
 
-def only(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in ``ids``, a stored table of distinct keys."""
+def only(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``ids``, a stored table of distinct keys; with ``left_anti`` the others."""
     small = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if small else ids, key, "left_semi")
+    return docs.join(F.broadcast(ids) if small else ids, key, how)
 
 
 def shared_buckets(places: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def shared_buckets(places: DataFrame, sizes: DataFrame) -> DataFrame:
     met in all its buckets.
     """
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    met = stable(places.join(shared, "bucket"))
-    return stable(met.join(met.groupBy("doc").agg(F.sum("n").alias("near")), "doc").join(sizes.select("doc", "size"), "doc").drop("n"))
+    near = F.sum("n").over(Window.partitionBy("doc"))
+    return stable(places.join(shared, "bucket").withColumn("near", near).join(sizes.select("doc", "size"), "doc").drop("n"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -123,10 +123,12 @@ def linked_groups(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     ``SET_COLUMNS`` for at least these texts.
     """
     pivots = places.groupBy("bucket").agg(F.max_by(F.struct("doc", "size"), F.struct("near", "doc")).alias("pivot"))
+    others = stable(places.join(pivots, "bucket").where(F.col("doc") != F.col("pivot.doc")).select("bucket", "doc", "size", "pivot"))
     fits = F.least("size", "pivot.size") * 100 >= percent * F.greatest("size", "pivot.size")
-    pairs = places.join(pivots, "bucket").where((F.col("doc") != F.col("pivot.doc")) & fits).select(*_pair("doc", "pivot.doc")).distinct()
+    pairs = others.where(fits).select(*_pair("doc", "pivot.doc")).distinct()
     groups = _merged(places.select("doc", F.col("doc").alias("component")).distinct(), pairs, sets, percent)
-    grouped = places.join(groups, "doc")
+    # Every text has been compared with the pivots it met, so only the others of a bucket can still be linked.
+    grouped = others.join(groups, "doc")
     apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     members = stable(grouped.join(apart, "bucket", "left_semi").select("doc", "component").distinct())
     return _merged(groups, prefix_pairs(members, sets, percent), sets, percent)
