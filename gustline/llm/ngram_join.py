@@ -119,7 +119,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     cut = stable(texts.mapInPandas(_cut, "doc_id bigint, n_shingles bigint, copy binary, marks array<bigint>"))
-    originals = cut.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.any_value("n_shingles").alias("size"))
+    # Stored, so that a later join can split the rows of one text with very many copies.
+    originals = stable(cut.groupBy("copy").agg(F.min("doc_id").alias("doc"), F.any_value("n_shingles").alias("size")))
     copies = stable(cut.join(originals, "copy").where("doc_id != doc").select("doc_id").distinct())
     marks = only(cut.select("doc_id", "marks"), copies, "doc_id", "left_anti")
     places = shared_buckets(marks.select(F.col("doc_id").alias("doc"), F.explode("marks").alias("bucket")), originals)
