@@ -212,7 +212,8 @@ def capture_report(spark: SparkSession, path: str) -> DataFrame:
     ``refers_to`` is the capture that stores a revisit's payload.
     """
     number = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"capture-id: (-?\d+)", 1).cast("long")
-    captures = assemble(read_warc(spark, path)).select(
+    records = read_warc(spark, path).withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload")))
+    captures = assemble(stable(records)).select(  # the archives are read once
         number.alias("capture_id"), "response.record_id", "response.type", "response.payload_bytes", "response.payload_digest",
         # A stored payload's record stands for itself, so that these do not all meet in one task.
         F.coalesce("response.refers_to", "response.record_id").alias("stored_in"))
