@@ -49,9 +49,9 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def _measured(latest: DataFrame, **measures: str) -> DataFrame:
-    """``turbine``, ``signal_ts`` and the named measures of readings where all of them are finite."""
+    """``record_id``, ``turbine``, ``signal_ts`` and the named measures of readings where all of them are finite."""
     rows = latest.where("turbine IS NOT NULL AND signal_ts IS NOT NULL").select(
-        "turbine", "signal_ts", *[measure(latest, column).alias(name) for name, column in measures.items()])
+        "record_id", "turbine", "signal_ts", *[measure(latest, column).alias(name) for name, column in measures.items()])
     for name in measures:
         rows = rows.where(is_finite(name))
     return rows
@@ -88,11 +88,17 @@ def outages(readings: DataFrame, longest_gap_minutes: int = LONGEST_GAP_MINUTES)
         "turbine", "last_seen", "next_seen", F.floor(gap / minute).alias("gap_minutes"))
 
 
-def power_curve(latest: DataFrame) -> DataFrame:
-    """Mean measured and theoretical power per turbine and wind speed class."""
+def curve_readings(latest: DataFrame) -> DataFrame:
+    """Readings with a finite ``speed``, ``power`` and ``curve``, and the lower end of their ``wind_class``."""
     rows = _measured(latest, speed=SPEED.column, power=POWER.column, curve=CURVE.column)
     wind_class = F.floor(F.col("speed") / WIND_CLASS_WIDTH) * F.lit(WIND_CLASS_WIDTH)
-    return rows.groupBy("turbine", wind_class.alias("wind_class")).agg(
+    # From 2 to the power of 52 on, speeds are whole numbers and soon too large for floor.
+    return rows.withColumn("wind_class", F.when(F.abs("speed") < 2.0**52, wind_class).otherwise(F.col("speed")))
+
+
+def power_curve(latest: DataFrame) -> DataFrame:
+    """Mean measured and theoretical power per turbine and wind speed class."""
+    return curve_readings(latest).groupBy("turbine", "wind_class").agg(
         F.count("*").alias("readings"), F.avg("power").alias("mean_power_kw"), F.avg("curve").alias("mean_theoretical_kw"))
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.ml.forecast import forecast_next_hour
-from gustline.operators import fleet, fleet_history
+from gustline.operators import abnormal, fleet, fleet_history
 from gustline.plans.sql_parts import band, number, utc_hour
 from gustline.sources.tables import read_table, table_path, write_table
 from gustline.streaming.sinks import folded_stream, run_to_end, snapshot_stream
@@ -63,7 +63,7 @@ def latest_turbine_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _MEASURED = f"""
-SELECT turbine, signal_ts, {number('WindSpeed_m_s')} AS speed, {number('ActivePower_kW')} AS power,
+SELECT record_id, turbine, signal_ts, {number('WindSpeed_m_s')} AS speed, {number('ActivePower_kW')} AS power,
        {number('PowerCurve_kWh')} AS curve
 FROM ({LATEST_TURBINE_READINGS_SQL}) AS l
 WHERE turbine IS NOT NULL AND signal_ts IS NOT NULL
@@ -109,6 +109,21 @@ def turbine_power_curve(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.power_curve(fleet.latest_readings(_readings(spark, folder)))
 
 
+ABNORMAL_POWER_READINGS_SQL = f"""
+WITH m AS (SELECT record_id, turbine, signal_ts, floor(speed * 2) / 2 AS wind_class, power AS power_kw
+           FROM ({_MEASURED}) AS r WHERE isfinite(speed) AND isfinite(power) AND isfinite(curve)),
+     u AS (SELECT *, median(power_kw) OVER (PARTITION BY turbine, wind_class) AS usual_kw FROM m),
+     s AS (SELECT *, median(abs(power_kw - usual_kw)) OVER (PARTITION BY turbine, wind_class) AS spread_kw FROM u)
+SELECT record_id, turbine, signal_ts, wind_class, power_kw, usual_kw, spread_kw FROM s
+WHERE abs(power_kw - usual_kw) > 5 * spread_kw
+"""
+
+
+def abnormal_power_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far from the power that their turbine usually gives at that wind speed: curtailed, iced or faulty."""
+    return abnormal.abnormal_readings(fleet.latest_readings(_readings(spark, folder)))
+
+
 def next_hour_power_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-hour power of each turbine in the last quarter of 2018, learnt from the months before.
 

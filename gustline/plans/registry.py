@@ -76,6 +76,7 @@ def named_queries() -> dict[str, Query]:
         "turbine_daily_energy": fleet.turbine_daily_energy,
         "turbine_outages": fleet.turbine_outages,
         "turbine_power_curve": fleet.turbine_power_curve,
+        "abnormal_power_readings": fleet.abnormal_power_readings,
         "next_hour_power_forecast": fleet.next_hour_power_forecast,
         "stream_turbine_status": fleet.stream_turbine_status,
         "nearest_own_reading": fleet.nearest_own_reading,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from gustline.ml.forecast import forecast_next_hour, next_hour_cases
-from gustline.operators import fleet, fleet_history
+from gustline.operators import abnormal, fleet, fleet_history
 from gustline.plans import fleet_queries as queries
 from gustline.streaming import stream_table
 from gustline.workspace import fresh_path
@@ -21,6 +22,7 @@ CASES = {
     "daily energy": (queries.turbine_daily_energy, queries.TURBINE_DAILY_ENERGY_SQL),
     "outages": (queries.turbine_outages, queries.TURBINE_OUTAGES_SQL),
     "power curve": (queries.turbine_power_curve, queries.TURBINE_POWER_CURVE_SQL),
+    "abnormal power": (queries.abnormal_power_readings, queries.ABNORMAL_POWER_READINGS_SQL),
     "nearest own reading": (queries.nearest_own_reading, queries.NEAREST_OWN_READING_SQL),
     "ten-minute series": (queries.ten_minute_series, queries.TEN_MINUTE_SERIES_SQL),
     "reading history": (queries.readings_as_known_at, queries.READINGS_AS_KNOWN_AT_SQL),
@@ -70,6 +72,36 @@ MINUTE = dt.timedelta(minutes=1)
 START = dt.datetime(2018, 3, 5)
 
 
+def test_hand_written_abnormal_readings(spark):
+    """One reading is far off, one differs where the others agree; a lone or evenly split class gives none."""
+    powers = {"WTG-1": [100, 110, 90, 105, 95, 900, 60], "WTG-2": [5], "WTG-3": [0, 1000], "WTG-4": [7, 7, 7, 8]}
+    cases = [(name, minute, str(power)) for name, own in powers.items() for minute, power in enumerate(own)]
+    rows = readings(spark, [(i, name, None, minute, power) for i, (name, minute, power) in enumerate(cases)])
+    found = abnormal.abnormal_readings(fleet.latest_readings(rows)).collect()
+    assert sorted((r.turbine, r.wind_class, r.power_kw, r.usual_kw, r.spread_kw) for r in found) == [
+        ("WTG-1", 7.5, 900.0, 100.0, 10.0), ("WTG-4", 7.5, 8.0, 7.0, 0.0)]
+
+
+def test_very_fast_wind_has_its_own_class(spark):
+    speeds = {"7.99": 7.5, "-0.1": -0.5, "1e18": 1e18, "1e300": 1e300}  # the last two are faulty sensors
+    row = readings(spark, [(1, "WTG-1", None, 0, "300")]).drop("WindSpeed_m_s")
+    rows = row.crossJoin(spark.createDataFrame([(s,) for s in speeds], "WindSpeed_m_s string")).withColumn("turbine", fleet.turbine())
+    assert sorted(r.wind_class for r in fleet.power_curve(rows).collect()) == sorted(speeds.values())
+
+
+def test_medians_are_exact_whatever_the_sketch(spark):
+    """With a coarse sketch, most readings lie outside its bounds."""
+    rng = np.random.default_rng(4)
+    groups = {name: rng.permutation(values) for name, values in {
+        "one": [3.0], "two": [1.0, 2.0], "even": rng.normal(size=6000), "odd": rng.normal(size=6001),
+        "ties": rng.integers(0, 4, 5000).astype(float), "halves": np.repeat([0.0, 1.0], 2500), "same": np.full(3000, 7.0)}.items()}
+    cases = [(name, float(value)) for name, own in groups.items() for value in own]
+    rows = spark.createDataFrame(cases, "name string, value double").repartition(7)
+    for accuracy in (20, 200, abnormal.SKETCH_ACCURACY):
+        found = {r.name: r.median for r in abnormal.group_medians(rows, ["name"], "value", accuracy).collect()}
+        assert found == {name: np.median(own) for name, own in groups.items()}
+
+
 def test_hand_written_comparison_with_own_readings(spark):
     rows = readings(spark, [
         (1, "WTG-1", None, 0, "300"), (2, "WTG-1", None, 0, "n/a"), (3, "WTG-1 ", "WTG-1", 5, "7"), (4, "WTG-1", None, 30, "500"),
