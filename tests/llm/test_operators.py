@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import json
 import os
 import random
 import re
@@ -275,6 +276,33 @@ def test_chat_layouts_give_the_same_turns(spark):
         assert row.formatted.count("<|end|>") == 2 and "</s>" not in row.formatted
 
 
+def test_chat_digests_equal_a_plain_version(spark):
+    """Made-up conversations with one record a turn, in mixed layouts, whose texts imitate control strings."""
+    draw, records, told = random.Random(9), [], {}
+    plain, control = ["hi", "é日", "a\nb", "\\", "<|", ""], ["</s>", "[INST]", "[/INST]", "<|end|>", "<\\|turn|>"]
+    for conversation in range(25):
+        for turn in range(draw.randrange(1, 6)):
+            parts, (role, other, field) = draw.choices(plain + control, k=draw.randrange(5)), draw.choice(
+                [("user", "human", "prompt"), ("assistant", "gpt", "response")])
+            text = " ".join(parts)
+            layout = draw.choice([{"message": {"role": role, "content": text}}, {"from": other, "value": text}, {field: text}])
+            records.append((json.dumps({"turn": turn, **layout, "conversation": conversation}),))
+            told.setdefault(conversation, []).append((role, text, sum(part in control for part in parts)))
+    draw.shuffle(records)
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected, marks = set(), len(chat.TURN + chat.TEXT + chat.END)
+    for conversation, turns in told.items():
+        learnt = "".join(text for role, text, _ in turns if role == "assistant")
+        expected.add((conversation, len(turns), digest("".join(f"{role}\n{text}\n" for role, text, _ in turns)), len(learnt),
+                      digest(learnt), sum(marks + len(role + text) + escaped for role, text, escaped in turns)))
+    rows = spark.createDataFrame(records, "record string")
+    assert {tuple(r) for r in chat.conversation_digests(rows).collect()} == expected
+    assert chat.conversation_digests(rows.where("false")).collect() == []
+
+
 def test_benchmark_passages_equal_a_plain_search(spark):
     draw = random.Random(8)
     items = [(1, prose(30)), (2, prose(4)), (3, None), (4, ""), (5, "word " * 40), (6, "a b " * 12 + "a a " * 9), (7, "b a")]
@@ -323,6 +351,61 @@ def test_languages_and_toxicity_of_held_out_texts(spark):
     assert not wrong
 
 
+def segmentations(word, pieces):
+    """Every way to cut a word into pieces."""
+    if not word:
+        return [[]]
+    return [[word[:k], *rest] for k in range(1, len(word) + 1) if word[:k] in pieces for rest in segmentations(word[k:], pieces)]
+
+
+def test_languages_equal_a_sum_over_all_segmentations(spark, monkeypatch):
+    """Piece probabilities, predictions and scores on short texts."""
+    pieces = [b"ab", b"ba", b"aba", *[bytes([i]) for i in range(256)]]
+    monkeypatch.setattr(language, "read_pieces", lambda folder: pieces)
+    texts = {"aab abab": "x", "ab ab ba": "x", "bbb aba b": "y", "BAB, bba": "y", "abba": "y"}
+    docs = documents(spark, list(texts)).withColumn("lang", F.element_at(F.array(*map(F.lit, texts.values())), F.col("doc_id").cast("int") + 1))
+    order = dict(zip(pieces, np.exp(lattice.rank_scores(len(pieces)))))
+    uses = {lang: Counter(dict.fromkeys(pieces, language.SMOOTHING)) for lang in "xy"}
+    for text, lang in texts.items():
+        for word in plain_words(text.encode()):
+            ways = segmentations(word, order)
+            weights = [np.prod([order[piece] for piece in way]) for way in ways]
+            for way, weight in zip(ways, weights):
+                for piece in way:
+                    uses[lang][piece] += weight / sum(weights)
+    probs = {lang: {piece: n / sum(own.values()) for piece, n in own.items()} for lang, own in uses.items()}
+    model = language.train(docs)
+    assert np.allclose(np.exp(model.scores), [[probs[lang][piece] for lang in "xy"] for piece in pieces], rtol=1e-9, atol=0)
+    for row in language.identify(docs, model).collect():
+        words = plain_words(list(texts)[row.doc_id].encode())
+        mean = {lang: np.exp(np.mean([np.log(sum(np.prod([own[piece] for piece in way]) for way in segmentations(word, own)))
+                                      for word in words])) for lang, own in probs.items()}
+        best = max(mean, key=mean.get)
+        assert (row.lang_pred, row.score) == (best, pytest.approx(mean[best] / sum(mean.values())))
+
+
+def test_toxicity_fit_follows_the_risk():
+    """The fit equals one that gets the risk's slopes by trying small changes, on both sides of a clean risk of zero."""
+    draw, n, prior, sides = np.random.default_rng(1), 4, 0.6, set()
+    toxic, other = draw.random((30, n)) < [0.9, 0.5, 0.3, 0.2], draw.random((50, n)) < [0.05, 0.2, 0.3, 0.4]
+
+    def risk(x, side):
+        p, u = (1 / (1 + np.exp(-(rows @ x[:n] + x[n]))) for rows in (toxic, other))
+        clean = u.mean() - prior * p.mean()
+        return clean, (prior * (1 - p.mean()) + clean if side else -clean) + toxicity.DECAY / 2 * (x[:n] ** 2).sum()
+
+    x, mean, square = np.append(np.zeros(n), -1.0), 0, 0
+    for step in range(1, 61):
+        side = risk(x, True)[0] >= 0
+        sides.add(bool(side))
+        slope = np.array([risk(x + d, side)[1] - risk(x - d, side)[1] for d in np.eye(n + 1) * 1e-5]) / 2e-5
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        x = x - toxicity.LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    weights, bias = toxicity.fit([np.flatnonzero(t) for t in toxic], [np.flatnonzero(t) for t in other], n, prior, steps=60)
+    assert sides == {True, False}
+    assert np.allclose([*weights, bias], x, atol=1e-4)
+
+
 def test_rare_languages_are_learnt_beside_common_ones(spark):
     docs = documents(spark, [prose(5) for _ in range(400)])
     docs = docs.withColumn("lang", F.when(F.col("doc_id") < 2, "rare").when(F.col("doc_id") < 390, "common"))
