@@ -99,13 +99,13 @@ def any_phrase(text: Column) -> Column:
     return F.exists(F.array(F.lower(text)), search)  # lower-cased once
 
 
-def bad_line(line: Column, teasers: Column) -> Column:
-    """True for lines of symbols, menus and page boilerplate, and with ``teasers`` for lines that break off."""
+def bad_line(line: Column, furniture: Column, teasers: Column) -> Column:
+    """True for lines of symbols and menus, with ``furniture`` for page boilerplate, with ``teasers`` for lines that break off."""
     marks, menu = F.regexp_count(line, F.lit(MARKS)), F.regexp_count(line, F.lit("[|>]"))
     return (
         ((marks >= LEAST_MARKS) & (marks > visible_chars(line) * MOST_SYMBOLS))
         | ((menu >= 2) & (menu > F.size(words_of(line)) * MENU_SEPARATORS))
-        | ((F.length(line) <= BOILERPLATE_CHARS) & any_phrase(line))
+        | (furniture & (F.length(line) <= BOILERPLATE_CHARS) & any_phrase(line))
         | (teasers & line.rlike(ELLIPSIS))
     )
 
@@ -115,21 +115,25 @@ def judge(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFra
 
     Null texts count as empty: no words, and so rejected.  ``cleaned`` holds
     the lines that passed, in order.  A column already named ``into`` is
-    replaced.  Whole texts are searched for marks and
-    phrases first, so lines are only looked at where one can fail.
+    replaced.  Texts are searched for marks, and their short lines together
+    for phrases, first, so lines are only looked at where one can fail.
     """
     texts = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("whole"))
     split = texts.select(
         "*", words_of(F.col("whole")).alias("words"), F.split("whole", "\n", -1).alias("lines"),
-        (F.col("whole").rlike(MARKS) | any_phrase(F.col("whole"))).alias("suspect"),
+        F.col("whole").rlike(MARKS).alias("marked"),
         (F.col("whole").contains("...") | F.col("whole").contains("…")).alias("ellipses"),
     )
     sorted_windows = split.select("*", windows_of(F.col("words")).alias("windows"))
     placed = sorted_windows.select("*", repeated_places(F.col("windows")).alias("places"))
     with_word = F.filter("lines", lambda line: line.rlike(r"[^ \t-\r]"))
     broken_off = F.size(F.filter("lines", lambda line: line.rlike(ELLIPSIS)))
-    placed = placed.withColumn("teasers", F.when(
-        F.col("ellipses"), broken_off > MOST_BROKEN_OFF * F.size(with_word)).otherwise(False))
+    short_lines = F.array_join(F.filter("lines", lambda line: F.length(line) <= BOILERPLATE_CHARS), "\n")
+    placed = placed.withColumns({
+        "furniture": any_phrase(short_lines),
+        "teasers": F.when(F.col("ellipses"), broken_off > MOST_BROKEN_OFF * F.size(with_word)).otherwise(False),
+    })
+    fails = lambda line: bad_line(line, F.col("furniture"), F.col("teasers"))
     measured = placed.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
@@ -137,13 +141,14 @@ def judge(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFra
         F.regexp_count("whole", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.transform(F.array(with_word), lambda own: F.size(own) - F.size(F.array_distinct(own)))[0].cast("long").alias("n_dup_lines"),
         covered_words(F.col("places")).alias("n_repeat_words"),
-        "whole", "lines", "teasers",
-        F.when(F.col("suspect") | F.col("teasers"), F.filter("lines", lambda line: bad_line(line, F.col("teasers")))).otherwise(F.array().cast("array<string>")).alias("bad"),
+        "whole", "lines", "furniture", "teasers",
+        F.when(F.col("marked") | F.col("furniture") | F.col("teasers"), F.filter("lines", fails)).otherwise(
+            F.array().cast("array<string>")).alias("bad"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     lost = visible_chars(F.array_join("bad", " ")) > MOST_LOST * F.col("word_chars")
     cleaned = F.when(F.size("bad") == 0, F.col("whole")).otherwise(
-        F.array_join(F.filter("lines", lambda line: ~bad_line(line, F.col("teasers"))), "\n"))
+        F.array_join(F.filter("lines", lambda line: ~fails(line)), "\n"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = measured.select(
         "row", F.struct(*measures, cleaned.alias("cleaned"), failed.alias("base_failed"), (~failed & ~lost).alias("kept")).alias("verdict")
