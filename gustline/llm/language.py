@@ -37,6 +37,10 @@ UNDETERMINED = "und"
 REMEMBERED_BYTES = 100_000_000
 WORD_BYTES = 200
 
+# Bytes of text that a worker cuts into words at a time; the words take many
+# times the memory of their text.
+PART_BYTES = 4_000_000
+
 
 class LanguageModel:
     """One log probability per piece and language, applied to whole texts."""
@@ -110,6 +114,14 @@ def train(docs: DataFrame, folder: str | None = None, rows: int = TRAINING_ROWS)
     return LanguageModel(languages, pieces, np.log(counts / counts.sum(axis=0)))
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in frames of about ``PART_BYTES`` of text, in order."""
+    for batch in batches:
+        ends = np.cumsum([len(data or b"") for data in batch["data"]], dtype=np.int64)
+        for _, part in batch.groupby(ends // PART_BYTES):
+            yield part
+
+
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Language of every text: ``key``, ``lang_pred`` and ``score``.
 
@@ -122,7 +134,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = np.array([*shared.value.languages, UNDETERMINED], object)
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [plain_words(data) if letters else [] for data, letters in zip(batch["data"], batch["letters"])]
             best, share = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
             told = np.flatnonzero(batch["letters"].to_numpy(bool))
