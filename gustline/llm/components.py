@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from gustline.workspace import stable
 
+# Links that a task handles at least, so that small graphs do not spread over thousands of tiny files.
+TASK_LINKS = 200_000
 
-def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
+
+def _to_smallest(links: DataFrame, both_ways: bool, tasks: int) -> DataFrame:
     """Link each node's neighbours to the smallest of them and the node itself.
 
     With ``both_ways`` only the larger neighbours move, over links read in
@@ -23,7 +26,7 @@ def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     else:
         moved = moved.select(F.col("b").alias("a"), F.col("root").alias("b")).unionAll(
             smallest.select("a", F.col("root").alias("b")))
-    return moved.where(F.col("a") != F.col("b")).distinct()
+    return moved.where(F.col("a") != F.col("b")).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,9 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of its size.  Links to itself are ignored.
     """
     links = stable(links.where(F.col("a") != F.col("b")).distinct())
-    before = None
+    tasks = 1 + links.count() // TASK_LINKS
+    links, before = links.coalesce(tasks), None
     while True:
-        links = stable(_to_smallest(_to_smallest(links, True), False))
+        links = stable(_to_smallest(_to_smallest(links, True, tasks), False, tasks))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break

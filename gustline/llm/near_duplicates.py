@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.set_join import SET_COLUMNS, fragments, linked_groups, only, shared_buckets
+from gustline.llm.set_join import SET_COLUMNS, linked_groups, only, shared_buckets, stored_sets
 from gustline.llm.words import mixed, plain_words, read_table, shingle_hashes, utf8
 from gustline.workspace import stable
 
@@ -123,11 +123,8 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for doc, data in zip(batch["doc_id"], batch["data"]):
-            own = counted(shingle_hashes(data, SHINGLE_WORDS))
-            yield pd.DataFrame([(doc, len(own), number, items) for number, items in fragments(own)],
-                               columns=["doc", "size", "fragment", "items"])
+    return stored_sets((doc, counted(shingle_hashes(data, SHINGLE_WORDS)))
+                       for batch in batches for doc, data in zip(batch["doc_id"], batch["data"]))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.set_join import SET_COLUMNS, fragments, linked_groups, only, shared_buckets
+from gustline.llm.set_join import SET_COLUMNS, linked_groups, only, shared_buckets, stored_sets
 from gustline.llm.words import SPACED, mixed, read_table, shingle_hashes, utf8
 from gustline.workspace import stable
 
@@ -100,12 +100,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for doc, data in zip(batch["doc_id"], batch["data"]):
-            shingles = shingle_set(data)
-            rows = [(doc, len(shingles), number, items) for number, items in fragments(shingles)]
-            if rows:
-                yield pd.DataFrame(rows, columns=["doc", "size", "fragment", "items"])
+    return stored_sets((doc, shingle_set(data)) for batch in batches for doc, data in zip(batch["doc_id"], batch["data"]))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
