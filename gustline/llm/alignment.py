@@ -39,9 +39,10 @@ PIECE_FILE = "piece_bpe_32k.model"
 # How byte-level tokenizers cut a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A tokens of one stretch, and bytes of text merged together.
+# A tokens of one stretch, and bytes of packed tokens merged together.  Merging
+# takes about fifty times that much memory.
 STRETCH = 256
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 1_000_000
 
 # A pair is frequent if it makes up this share of all links.  There can be at
 # most 2**20 such pairs.
@@ -213,14 +214,9 @@ def count_pairs(tokenized: Tokenized) -> DataFrame:
     own = Tokenized(None, tokenized.files)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
         for _, block in _blocks(own, batches):
             pairs, n = np.unique(_pairs(block, *merge(block)[:2]), return_counts=True)
-            held = held.add(pd.Series(n, pairs), fill_value=0).astype("int64")
-            if len(held) > 2_000_000:
-                yield pd.DataFrame({"pair": held.index.astype("int64"), "n": held.array})
-                held = held.iloc[:0]
-        yield pd.DataFrame({"pair": held.index.astype("int64"), "n": held.array})
+            yield pd.DataFrame({"pair": pairs, "n": n})
 
     counts = tokenized.tokens.mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = stable(counts.withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pandas as pd
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -88,3 +91,17 @@ def test_long_texts_are_cut_into_stretches_without_a_seam(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == []
+
+
+def test_many_texts_are_merged_in_bounded_memory():
+    folder = os.environ["TOKENIZER_DIR"]
+    files = [open(os.path.join(folder, name), "rb").read() for name in (alignment.RANK_FILE, alignment.PIECE_FILE)]
+    own = alignment.Tokenized(None, SimpleNamespace(value=tuple(files)))
+    a, b = own.vocabularies().encode("Unverhofft kommt oft, " * 400)
+    batch = pd.DataFrame({"a": [a] * 1000, "b": [b] * 1000})
+    tracemalloc.start()
+    links = sum(len(alignment.merge(block)[0]) for _, block in alignment._blocks(own, iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links >= 1000 * len(a) // 2
+    assert peak < 100_000_000
