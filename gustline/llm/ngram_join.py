@@ -5,8 +5,8 @@ link, and none is missed.  The shingles have one global order, that of their
 hashes, which is cut into fragments.  Similar texts differ in few shingles, so
 with more fragments than differences some fragment is the same in both: texts
 meet where a whole fragment agrees, which unrelated texts hardly ever do, however
-frequent their single shingles are.  For texts that meet, every fragment's
-overlap is counted on its own and the counts are summed per pair.
+frequent their single shingles are.  For texts that meet, the shingles in both
+are counted, in very long texts part by part.
 
 The number of fragments follows the size of a text.  Sizes fall into classes;
 a text that could be similar to one of the next class is cut that way too.
